@@ -438,3 +438,125 @@ def answer_flag_disagreement(tickets: DataFrame) -> DataFrame:
             F.count_if(flag.isNull()).alias("flag_null"),
         )
     )
+
+
+# Reference statements (DuckDB) of the reports above, over the raw tables.
+_ANSWERED = "CASE WHEN agent_id <> '\\N' AND answer_time <> '0000-00-00 00:00:00' THEN 1 ELSE 0 END"
+_KEPT = (
+    f"WITH kept AS (SELECT *, {_ANSWERED} AS answered, 1 - {_ANSWERED} AS unanswered, "
+    "CAST(start_time AS DATE) AS call_date, hour(start_time)::INTEGER AS call_hour "
+    "FROM call_tickets WHERE status <> 'RECORDING') "
+)
+_AGENT = "agent_id IS NOT NULL AND agent_id <> '\\N'"
+
+PEAK_HOUR_PER_DAY_SQL = _KEPT + (
+    ", h AS (SELECT call_date, call_hour, count(*)::BIGINT AS c FROM kept WHERE start_time IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY call_date ORDER BY c DESC, call_hour) AS rn, "
+    "sum(c) OVER (PARTITION BY call_date)::BIGINT AS day_calls FROM h) "
+    "SELECT call_date, call_hour AS peak_hour, c AS peak_calls, day_calls, c::DOUBLE / day_calls AS peak_share "
+    "FROM r WHERE rn = 1"
+)
+TOP_AGENTS_BY_ANSWERED_SQL = _KEPT + (
+    f", a AS (SELECT client_id, date_trunc('month', start_time)::DATE AS month, agent_id, sum(answered)::BIGINT AS answered "
+    f"FROM kept WHERE {_AGENT} AND start_time IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY client_id, month ORDER BY answered DESC, agent_id) AS rk FROM a) "
+    "SELECT client_id, month, rk::INTEGER AS rank, agent_id, answered FROM r WHERE rk <= 5"
+)
+SERVICE_LEVEL_SQL = _KEPT + (
+    "SELECT campaign_id, call_date, count(*)::BIGINT AS offered, sum(answered)::BIGINT AS answered, "
+    "count(*) FILTER (WHERE answered = 1 AND queue_time <= 20)::BIGINT AS answered_in_time, "
+    "(count(*) FILTER (WHERE answered = 1 AND queue_time <= 20))::DOUBLE / NULLIF(count(*), 0) AS service_level "
+    "FROM kept WHERE direction = 'IN' AND start_time IS NOT NULL GROUP BY ALL"
+)
+QUEUE_WAIT_STATS_SQL = _KEPT + (
+    "SELECT campaign_id, call_date, count(*)::BIGINT AS calls, avg(queue_time)::DOUBLE AS avg_queue_sec, "
+    "max(queue_time)::INTEGER AS max_queue_sec, avg(ring_time)::DOUBLE AS avg_ring_sec FROM kept GROUP BY ALL"
+)
+TYPIFICATION_DISTRIBUTION_SQL = _KEPT + (
+    ", c AS (SELECT campaign_id, date_trunc('month', start_time)::DATE AS month, typification_code, count(*)::BIGINT AS calls "
+    "FROM kept WHERE start_time IS NOT NULL GROUP BY ALL) "
+    "SELECT *, calls::DOUBLE / sum(calls) OVER (PARTITION BY campaign_id, month) AS share FROM c"
+)
+AGENT_DAILY_ACTIVITY_SQL = _KEPT + (
+    "SELECT agent_id, call_date, min(start_time) AS first_start, max(end_time) AS last_end, count(*)::BIGINT AS calls, "
+    "sum(answered)::BIGINT AS answered, sum(CASE WHEN answered = 1 THEN talk_time END)::BIGINT AS talk_seconds, "
+    "sum(CASE WHEN is_answered = 1 THEN post_call_time END)::BIGINT AS acw_seconds "
+    f"FROM kept WHERE {_AGENT} AND start_time IS NOT NULL GROUP BY ALL"
+)
+DISTINCT_CALLERS_SQL = _KEPT + (
+    "SELECT campaign_id, call_date, count(*)::BIGINT AS calls, count(DISTINCT source_number)::BIGINT AS callers "
+    "FROM kept WHERE start_time IS NOT NULL GROUP BY ALL"
+)
+REPEAT_CALLERS_SQL = _KEPT + (
+    ", d AS (SELECT DISTINCT * FROM kept WHERE source_number IS NOT NULL AND start_time IS NOT NULL), "
+    "m AS (SELECT d.*, EXISTS (SELECT 1 FROM d e WHERE e.source_number = d.source_number "
+    "AND e.start_time < d.start_time AND e.start_time >= d.start_time - INTERVAL 24 HOUR) AS rep FROM d) "
+    "SELECT call_date, count(*)::BIGINT AS calls, count(*) FILTER (WHERE rep)::BIGINT AS repeat_calls, "
+    "count(DISTINCT source_number)::BIGINT AS callers, "
+    "(count(*) FILTER (WHERE rep))::DOUBLE / count(*) AS repeat_share FROM m GROUP BY call_date"
+)
+WEEKDAY_HOUR_HEATMAP_SQL = _KEPT + (
+    ", t AS (SELECT * FROM kept WHERE start_time IS NOT NULL), "
+    "c AS (SELECT isodow(start_time)::INTEGER AS weekday, call_hour AS hour, count(*)::BIGINT AS calls, "
+    "sum(unanswered)::BIGINT AS unanswered FROM t GROUP BY ALL), "
+    "dd AS (SELECT isodow(call_date)::INTEGER AS weekday, count(DISTINCT call_date)::BIGINT AS days FROM t GROUP BY ALL) "
+    "SELECT c.weekday, hour, calls, unanswered, days, calls::DOUBLE / days AS avg_calls_per_day "
+    "FROM c JOIN dd ON c.weekday = dd.weekday"
+)
+WEEK_OVER_WEEK_VOLUME_SQL = _KEPT + (
+    ", w AS (SELECT client_id, date_trunc('week', start_time)::DATE AS week_start, count(*)::BIGINT AS calls "
+    "FROM kept WHERE start_time IS NOT NULL GROUP BY ALL) "
+    "SELECT w.client_id, w.week_start, w.calls, coalesce(p.calls, 0)::BIGINT AS prev_calls, "
+    "(w.calls - coalesce(p.calls, 0))::DOUBLE / NULLIF(coalesce(p.calls, 0), 0) AS change "
+    "FROM w LEFT JOIN w p ON w.client_id IS NOT DISTINCT FROM p.client_id AND p.week_start = w.week_start - 7"
+)
+MOVING_AVERAGE_VOLUME_SQL = _KEPT + (
+    ", d AS (SELECT client_id, call_date, count(*)::BIGINT AS calls FROM kept WHERE start_time IS NOT NULL GROUP BY ALL) "
+    "SELECT client_id, call_date, calls, sum(calls) OVER (PARTITION BY client_id ORDER BY call_date "
+    "RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)::DOUBLE / 7 AS ma7 FROM d"
+)
+CUMULATIVE_MONTHLY_CALLS_SQL = _KEPT + (
+    ", d AS (SELECT campaign_id, call_date, count(*)::BIGINT AS calls FROM kept WHERE start_time IS NOT NULL GROUP BY ALL) "
+    "SELECT campaign_id, call_date, calls, sum(calls) OVER (PARTITION BY campaign_id, date_trunc('month', call_date) "
+    "ORDER BY call_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS month_to_date FROM d"
+)
+ABANDONMENT_TREND_SQL = _KEPT + (
+    ", d AS (SELECT call_date, count(*)::BIGINT AS calls, sum(unanswered)::BIGINT AS unanswered, "
+    "sum(unanswered)::DOUBLE / count(*) AS share FROM kept WHERE start_time IS NOT NULL GROUP BY ALL) "
+    "SELECT *, lag(share) OVER (ORDER BY call_date) AS prev_share, share - lag(share) OVER (ORDER BY call_date) AS delta FROM d"
+)
+VOLUME_ANOMALIES_SQL = _KEPT + (
+    ", h AS (SELECT campaign_id, call_date, call_hour, count(*)::BIGINT AS calls FROM kept "
+    "WHERE start_time IS NOT NULL GROUP BY ALL), "
+    "b AS (SELECT h.campaign_id, h.call_date, h.call_hour, h.calls, "
+    "coalesce(p1.calls, 0) AS c1, coalesce(p2.calls, 0) AS c2, coalesce(p3.calls, 0) AS c3, coalesce(p4.calls, 0) AS c4 "
+    "FROM h "
+    "LEFT JOIN h p1 ON p1.campaign_id = h.campaign_id AND p1.call_hour = h.call_hour AND p1.call_date = h.call_date - 7 "
+    "LEFT JOIN h p2 ON p2.campaign_id = h.campaign_id AND p2.call_hour = h.call_hour AND p2.call_date = h.call_date - 14 "
+    "LEFT JOIN h p3 ON p3.campaign_id = h.campaign_id AND p3.call_hour = h.call_hour AND p3.call_date = h.call_date - 21 "
+    "LEFT JOIN h p4 ON p4.campaign_id = h.campaign_id AND p4.call_hour = h.call_hour AND p4.call_date = h.call_date - 28 "
+    "WHERE h.call_date >= (SELECT min(call_date) FROM h) + 28), "
+    "s AS (SELECT campaign_id, call_date, call_hour, calls, (c1 + c2 + c3 + c4) / 4.0 AS baseline, "
+    "sqrt(greatest(0, (4.0 * (c1*c1 + c2*c2 + c3*c3 + c4*c4) - (c1 + c2 + c3 + c4)^2) / 16.0)) AS sd FROM b) "
+    "SELECT * FROM s WHERE calls >= 10 AND calls > baseline + 3 * sd"
+)
+TOP_CALLERS_SQL = _KEPT + (
+    ", n AS (SELECT source_number, count(*)::BIGINT AS calls, sum(answered)::BIGINT AS answered, "
+    "count(DISTINCT campaign_id)::BIGINT AS campaigns FROM kept WHERE source_number IS NOT NULL GROUP BY ALL) "
+    "SELECT (row_number() OVER (ORDER BY calls DESC, source_number))::INTEGER AS rank, * FROM n "
+    "ORDER BY calls DESC, source_number LIMIT 20"
+)
+QUEUE_TIME_ABANDONMENT_SQL = _KEPT + (
+    "SELECT coalesce(substr(campaign_name, 1, 255), 'N/A') AS campaign_name, call_date, sum(unanswered)::BIGINT AS unanswered, "
+    "sum(CASE WHEN queue_time <= 5 THEN unanswered ELSE 0 END)::BIGINT AS q_0_5, "
+    "sum(CASE WHEN queue_time BETWEEN 6 AND 20 THEN unanswered ELSE 0 END)::BIGINT AS q_6_20, "
+    "sum(CASE WHEN queue_time BETWEEN 21 AND 60 THEN unanswered ELSE 0 END)::BIGINT AS q_21_60, "
+    "sum(CASE WHEN queue_time BETWEEN 61 AND 120 THEN unanswered ELSE 0 END)::BIGINT AS q_61_120, "
+    "sum(CASE WHEN queue_time >= 121 THEN unanswered ELSE 0 END)::BIGINT AS q_over_120 FROM kept GROUP BY ALL"
+)
+ANSWER_FLAG_DISAGREEMENT_SQL = _KEPT + (
+    "SELECT call_date, count(*)::BIGINT AS kept_calls, "
+    "count(*) FILTER (WHERE is_answered = 1 AND answered = 0)::BIGINT AS flag_only, "
+    "count(*) FILTER (WHERE answered = 1 AND is_answered = 0)::BIGINT AS rule_only, "
+    "count(*) FILTER (WHERE is_answered IS NULL)::BIGINT AS flag_null FROM kept GROUP BY ALL"
+)

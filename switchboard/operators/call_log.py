@@ -81,3 +81,23 @@ def daily_status_breakdown(calls: DataFrame) -> DataFrame:
             F.avg("duracion_segundos").alias("avg_duration"),
         )
     )
+
+
+# Reference statements (DuckDB) of the reports above, over the raw tables.
+_STRIP = "lower(regexp_replace(estado, '^\\s+|\\s+$', '', 'g'))"
+DAILY_REPORT_SQL = (
+    "SELECT CAST(fecha AS DATE) AS fecha_llamada, count(*)::BIGINT AS total_llamadas, "
+    "count(*) FILTER (WHERE estado = 'contestada')::BIGINT AS llamadas_contestadas, "
+    "CASE WHEN count(duracion_segundos) > 0 THEN trunc(sum(duracion_segundos)::DOUBLE / count(duracion_segundos)) END::BIGINT "
+    "AS duracion_promedio FROM llamadas WHERE fecha >= TIMESTAMP '2026-12-01 12:00:00' GROUP BY ALL ORDER BY 1 DESC"
+)
+CALL_LOG_QUALITY_SQL = (
+    f"SELECT estado, count(*)::BIGINT AS rows, {_STRIP} AS normalized, coalesce(estado = 'contestada', false) AS counted_answered, "
+    "count(*) FILTER (WHERE duracion_segundos IS NULL)::BIGINT AS null_duration, "
+    "count(*) FILTER (WHERE duracion_segundos < 0)::BIGINT AS negative_duration FROM llamadas GROUP BY estado"
+)
+DAILY_STATUS_BREAKDOWN_SQL = (
+    f"SELECT CAST(fecha AS DATE) AS fecha_llamada, coalesce({_STRIP}, 'unknown') AS state, count(*)::BIGINT AS entries, "
+    "count(*) FILTER (WHERE estado = 'contestada')::BIGINT AS exact_contestada, avg(duracion_segundos)::DOUBLE AS avg_duration "
+    "FROM llamadas WHERE fecha IS NOT NULL GROUP BY ALL"
+)

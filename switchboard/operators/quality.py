@@ -115,20 +115,21 @@ def campaign_name_collisions(tickets: DataFrame) -> DataFrame:
     return grouped.where(F.size("campaign_ids") >= 2)
 
 
-# Timing rules in report order: (name, broken when).
-TIMING_RULES = [
-    ("no_start", F.col("start_time").isNull()),
-    ("no_end", F.col("end_time").isNull()),
-    ("end_before_start", F.col("end_time") < F.col("start_time")),
-    ("negative_talk", F.col("talk_time") < 0),
-    ("no_talk", F.col("talk_time").isNull()),
-    ("no_status", F.col("status").isNull()),
-]
+def timing_rules() -> list[tuple[str, F.Column]]:
+    """Timing rules in report order: (name, broken when)."""
+    return [
+        ("no_start", F.col("start_time").isNull()),
+        ("no_end", F.col("end_time").isNull()),
+        ("end_before_start", F.col("end_time") < F.col("start_time")),
+        ("negative_talk", F.col("talk_time") < 0),
+        ("no_talk", F.col("talk_time").isNull()),
+        ("no_status", F.col("status").isNull()),
+    ]
 
 
 def ticket_rule_violations(tickets: DataFrame) -> DataFrame:
     """Every ticket row breaking at least one timing rule, with the rules it breaks."""
-    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in TIMING_RULES]))
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in timing_rules()]))
     flagged = tickets.select("ticket_id", "start_time", "status", broken.alias("violations"))
     return flagged.where(F.size("violations") > 0)
 
@@ -152,3 +153,63 @@ def label_truncation_report(tickets: DataFrame) -> DataFrame:
     return over.groupBy("column_name", F.substring("value", 1, LABEL_LENGTH).alias("label")).agg(
         F.count_distinct("value").alias("originals"), F.count(F.lit(1)).alias("tickets")
     )
+
+
+# Reference statements (DuckDB) of the checks above, over the raw tables.
+ORPHAN_CLIENT_TICKETS_SQL = (
+    "SELECT client_id, count(*)::BIGINT AS tickets, min(start_time) AS first_start, max(start_time) AS last_start "
+    "FROM call_tickets t WHERE NOT EXISTS (SELECT 1 FROM client_accounts c WHERE c.client_id = t.client_id) "
+    "GROUP BY client_id"
+)
+DUPLICATE_CLIENT_IDS_SQL = (
+    "WITH r AS (SELECT client_id, count(*)::BIGINT AS listings, count(DISTINCT name)::BIGINT AS distinct_names "
+    "FROM client_accounts GROUP BY client_id HAVING count(*) >= 2), "
+    "t AS (SELECT client_id, count(*)::BIGINT AS tickets FROM call_tickets GROUP BY client_id) "
+    "SELECT r.client_id, listings, distinct_names, coalesce(tickets, 0)::BIGINT AS tickets, "
+    "(coalesce(tickets, 0) * (listings - 1))::BIGINT AS extra_rows FROM r LEFT JOIN t ON r.client_id = t.client_id"
+)
+_PROFILE_SENTINELS = (
+    "CASE column_name WHEN 'agent_id' THEN '\\N' WHEN 'answer_time' THEN '0000-00-00 00:00:00' "
+    "WHEN 'agent_name' THEN 'N/A' WHEN 'client_id' THEN '-1' END"
+)
+DATA_QUALITY_PROFILE_SQL = (
+    "WITH s AS (SELECT " + ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in TICKET_COLUMNS)
+    + " FROM call_tickets), l AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (value FOR column_name IN ("
+    + ", ".join(TICKET_COLUMNS)
+    + "))) "
+    "SELECT column_name, count(*)::BIGINT AS rows, count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_count, "
+    f"count(*) FILTER (WHERE value = {_PROFILE_SENTINELS})::BIGINT AS sentinel_count, "
+    "count(DISTINCT value)::BIGINT AS distinct_count FROM l GROUP BY column_name"
+)
+DUPLICATE_TICKET_ROWS_SQL = (
+    "SELECT ticket_id, count(*)::BIGINT AS copies, count(DISTINCT t) = 1 AS identical "
+    "FROM call_tickets t GROUP BY ticket_id HAVING count(*) >= 2"
+)
+AGENT_NAME_CONFLICTS_SQL = (
+    "SELECT agent_id, count(DISTINCT agent_name)::BIGINT AS name_count, list_sort(list(DISTINCT agent_name)) AS names, "
+    "count(*)::BIGINT AS tickets FROM call_tickets WHERE agent_id IS NOT NULL AND agent_name IS NOT NULL "
+    "GROUP BY agent_id HAVING count(DISTINCT agent_name) >= 2"
+)
+CAMPAIGN_NAME_COLLISIONS_SQL = (
+    "SELECT campaign_name, list_sort(list(DISTINCT campaign_id)) AS campaign_ids, count(*)::BIGINT AS tickets "
+    "FROM call_tickets WHERE campaign_name IS NOT NULL GROUP BY campaign_name HAVING count(DISTINCT campaign_id) >= 2"
+)
+TICKET_RULE_VIOLATIONS_SQL = (
+    "SELECT ticket_id, start_time, status, v AS violations FROM (SELECT *, list_filter(["
+    "CASE WHEN start_time IS NULL THEN 'no_start' END, CASE WHEN end_time IS NULL THEN 'no_end' END, "
+    "CASE WHEN end_time < start_time THEN 'end_before_start' END, CASE WHEN talk_time < 0 THEN 'negative_talk' END, "
+    "CASE WHEN talk_time IS NULL THEN 'no_talk' END, CASE WHEN status IS NULL THEN 'no_status' END], lambda x: x IS NOT NULL) AS v "
+    "FROM call_tickets) WHERE len(v) > 0"
+)
+LATE_TICKET_REPORT_SQL = (
+    "SELECT CAST(start_time AS DATE) AS call_date, count(*)::BIGINT AS tickets, "
+    "count(*) FILTER (WHERE create_date > start_time + INTERVAL 2 HOUR)::BIGINT AS late, "
+    "max(trunc((epoch_us(create_date) - epoch_us(start_time)) / 1000000.0))::BIGINT AS max_delay_sec "
+    "FROM call_tickets WHERE start_time IS NOT NULL GROUP BY ALL"
+)
+LABEL_TRUNCATION_REPORT_SQL = (
+    "WITH l AS (SELECT 'agent_name' AS column_name, agent_name AS value FROM call_tickets UNION ALL "
+    "SELECT 'campaign_name', campaign_name FROM call_tickets) "
+    "SELECT column_name, substr(value, 1, 255) AS label, count(DISTINCT value)::BIGINT AS originals, "
+    "count(*)::BIGINT AS tickets FROM l WHERE length(value) > 255 GROUP BY ALL"
+)

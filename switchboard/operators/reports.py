@@ -268,3 +268,94 @@ def staffing_requirement(summary: DataFrame) -> DataFrame:
         .cast("int")
         .alias("agents_required"),
     )
+
+
+# Reference statements (DuckDB) of the reports above, over the raw tables.
+_S = "WITH summary AS ({summary}) "
+
+
+def _with_summary(body: str) -> str:
+    from switchboard.operators.summary import HOURLY_SUMMARY_SQL
+
+    return _S.format(summary=HOURLY_SUMMARY_SQL) + body
+
+
+_BUCKETS_UNION = " UNION ALL ".join(
+    f"SELECT call_date, '{name}' AS bucket, sum({bucket_column(name)})::BIGINT AS abandoned, "
+    f"sum(total_calls)::BIGINT AS total_calls FROM summary WHERE call_date IS NOT NULL GROUP BY call_date"
+    for name, _, _ in FINE_BUCKETS
+)
+ABANDONMENT_RATES_SQL = _with_summary(
+    f"SELECT call_date, bucket, abandoned, total_calls, abandoned::DOUBLE / NULLIF(total_calls, 0) AS share "
+    f"FROM ({_BUCKETS_UNION}) b"
+)
+ANSWERED_VS_UNANSWERED_SQL = _with_summary(
+    "SELECT call_date, direction, sum(total_calls)::BIGINT AS total_calls, sum(total_answered)::BIGINT AS total_answered, "
+    "sum(total_unanswered)::BIGINT AS total_unanswered, "
+    "sum(total_answered)::DOUBLE / NULLIF(sum(total_calls), 0) AS answer_rate FROM summary GROUP BY call_date, direction"
+)
+HOURLY_DISTRIBUTION_SQL = _with_summary(
+    "SELECT call_hour, sum(total_calls)::BIGINT AS calls, sum(total_unanswered)::BIGINT AS unanswered, "
+    "sum(total_calls)::DOUBLE / NULLIF(sum(sum(total_calls)) OVER (), 0) AS share "
+    "FROM summary WHERE call_hour IS NOT NULL GROUP BY call_hour"
+)
+AGENT_PERFORMANCE_SQL = _with_summary(
+    "SELECT agent_id, sum(total_calls)::BIGINT AS total_calls, sum(total_answered)::BIGINT AS total_answered, "
+    "sum(total_answered)::DOUBLE / NULLIF(sum(total_calls), 0) AS answer_rate, "
+    "sum(handle_time_sum_sec)::DOUBLE / NULLIF(sum(handle_time_n), 0) AS avg_handle_time_sec, "
+    "sum(acw_sum_sec)::DOUBLE / NULLIF(sum(acw_n), 0) AS avg_after_call_work_sec "
+    "FROM (SELECT * REPLACE (CASE WHEN agent_id IS NULL OR agent_id = '\\N' THEN 'UNASSIGNED' ELSE agent_id END AS agent_id) "
+    "FROM summary) s GROUP BY agent_id"
+)
+CAMPAIGN_ANALYSIS_SQL = _with_summary(
+    "SELECT campaign_name, direction, sum(total_calls)::BIGINT AS total_calls, sum(total_answered)::BIGINT AS total_answered, "
+    "sum(total_unanswered)::BIGINT AS total_unanswered, "
+    "sum(total_answered)::DOUBLE / NULLIF(sum(total_calls), 0) AS answer_rate, "
+    "sum(handle_time_sum_sec)::DOUBLE / NULLIF(sum(handle_time_n), 0) AS avg_handle_time_sec, "
+    "sum(acw_sum_sec)::DOUBLE / NULLIF(sum(acw_n), 0) AS avg_after_call_work_sec "
+    "FROM summary GROUP BY campaign_name, direction"
+)
+OPERATIONAL_KPIS_SQL = _with_summary(
+    "SELECT s.client_id, n.client_name, s.call_date, s.total_calls, s.total_answered, s.total_unanswered, "
+    "s.total_answered::DOUBLE / NULLIF(s.total_calls, 0) AS answer_rate, s.abandoned_short, "
+    "s.hs::DOUBLE / NULLIF(s.hn, 0) AS avg_handle_time_sec, s.acs::DOUBLE / NULLIF(s.acn, 0) AS avg_after_call_work_sec "
+    "FROM (SELECT client_id, call_date, sum(total_calls)::BIGINT AS total_calls, sum(total_answered)::BIGINT AS total_answered, "
+    "sum(total_unanswered)::BIGINT AS total_unanswered, sum(abandoned_0_5_sec)::BIGINT AS abandoned_short, "
+    "sum(handle_time_sum_sec) AS hs, sum(handle_time_n) AS hn, sum(acw_sum_sec) AS acs, sum(acw_n) AS acn "
+    "FROM summary GROUP BY client_id, call_date) s "
+    "LEFT JOIN (SELECT client_id, min(name) AS client_name FROM client_accounts GROUP BY client_id) n "
+    "ON s.client_id = n.client_id"
+)
+ROLLUP_AVERAGES_SQL = _with_summary(
+    "SELECT client_id, call_date, sum(handle_time_sum_sec)::BIGINT AS handle_time_sum_sec, "
+    "sum(handle_time_n)::BIGINT AS handle_time_n, sum(acw_sum_sec)::BIGINT AS acw_sum_sec, sum(acw_n)::BIGINT AS acw_n, "
+    "sum(handle_time_sum_sec)::DOUBLE / NULLIF(sum(handle_time_n), 0) AS avg_handle_time_sec, "
+    "sum(acw_sum_sec)::DOUBLE / NULLIF(sum(acw_n), 0) AS avg_after_call_work_sec "
+    "FROM summary GROUP BY client_id, call_date"
+)
+SUMMARY_SUBTOTALS_SQL = _with_summary(
+    "SELECT (3 - bit_count(GROUPING(client_id, campaign_name, direction)::INTEGER))::INTEGER AS level, "
+    "client_id, campaign_name, direction, sum(total_calls)::BIGINT AS total_calls, "
+    "sum(total_answered)::BIGINT AS total_answered, sum(total_unanswered)::BIGINT AS total_unanswered "
+    "FROM summary GROUP BY ROLLUP (client_id, campaign_name, direction)"
+)
+DIRECTION_PIVOT_SQL = _with_summary(
+    "SELECT campaign_name, sum(CASE WHEN direction = 'IN' THEN total_calls ELSE 0 END)::BIGINT AS calls_in, "
+    "sum(CASE WHEN direction = 'OUT' THEN total_calls ELSE 0 END)::BIGINT AS calls_out, "
+    "sum(CASE WHEN direction IS NULL OR direction NOT IN ('IN', 'OUT') THEN total_calls ELSE 0 END)::BIGINT AS calls_other "
+    "FROM summary GROUP BY campaign_name"
+)
+MONTHLY_CLIENT_SUMMARY_SQL = _with_summary(
+    "SELECT client_id, date_trunc('month', call_date)::DATE AS month, sum(total_calls)::BIGINT AS total_calls, "
+    "sum(total_answered)::BIGINT AS total_answered, sum(total_unanswered)::BIGINT AS total_unanswered, "
+    "sum(abandoned_0_5_sec)::BIGINT AS abandoned_0_5_sec, sum(abandoned_over_300_sec)::BIGINT AS abandoned_over_300_sec, "
+    "sum(handle_time_sum_sec)::DOUBLE / NULLIF(sum(handle_time_n), 0) AS avg_handle_time_sec "
+    "FROM summary WHERE call_date IS NOT NULL GROUP BY ALL"
+)
+SUMMARY_NULL_KEY_GROUPS_SQL = _with_summary(
+    "SELECT client_id, direction, marker_type, agent_id, agent_name, campaign_name, call_date, call_hour, total_calls, "
+    "((client_id IS NULL)::INTEGER + (direction IS NULL)::INTEGER + (marker_type IS NULL)::INTEGER + "
+    "(agent_id IS NULL)::INTEGER + (call_date IS NULL)::INTEGER + (call_hour IS NULL)::INTEGER)::INTEGER AS null_keys "
+    "FROM summary WHERE client_id IS NULL OR direction IS NULL OR marker_type IS NULL OR agent_id IS NULL "
+    "OR call_date IS NULL OR call_hour IS NULL"
+)
