@@ -20,13 +20,14 @@ import dataclasses
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.calls import kept_call
 from switchboard.operators.base import base_master, kept_calls
-from switchboard.operators.refresh import matching_keys_condition
-from switchboard.operators.summary import hourly_summary
+from switchboard.operators.activity import ntz_micros
+from switchboard.operators.refresh import deleted_by_keys, matching_keys_condition
+from switchboard.operators.summary import hourly_summary, legacy_summary
 from switchboard.schemas import COARSE_BUCKETS, FINE_BUCKETS, LEGACY_SUMMARY_SCHEMA, SUMMARY_SCHEMA
 from switchboard.session import run_folder
 from switchboard.sources.summary_store import (
@@ -127,21 +128,30 @@ def _replace(
     audit: LoadAudit,
     target_path: str,
     affected_prior: DataFrame,
-    removed: F.Column,
+    removed: F.Column | None,
     fresh: DataFrame,
     schema,
     staging_path: str | None,
 ) -> None:
-    """Stages carried-over rows plus fresh rows, then publishes the affected dates."""
+    """Stages carried-over rows plus fresh rows, then publishes the affected dates.
+
+    ``removed`` marks the affected stored rows being replaced; None replaces
+    all of them.
+    """
     affected_dates = distinct_dates(affected_prior)
-    delete_obs = Observation("refresh_deleted")
-    observed_prior = affected_prior.observe(delete_obs, F.count_if(removed).alias("deleted"))
-    carried = observed_prior.where(~removed).select(*schema.fieldNames())
-    merged = carried.unionByName(fresh.select(*schema.fieldNames()))
+    if removed is None:
+        audit.rows_deleted = affected_prior.count()
+        merged = fresh.select(*schema.fieldNames())
+    else:
+        delete_obs = Observation("refresh_deleted")
+        observed_prior = affected_prior.observe(delete_obs, F.count_if(removed).alias("deleted"))
+        carried = observed_prior.where(~removed).select(*schema.fieldNames())
+        merged = carried.unionByName(fresh.select(*schema.fieldNames()))
     staged = stage_rows(merged, staging_path or run_folder(spark, "staging"), schema)
     affected = list(dict.fromkeys(affected_dates + distinct_dates(staged)))
     audit.emptied_dates = publish_dates(spark, staged, target_path, affected, schema)
-    audit.rows_deleted = _metric(delete_obs, "deleted")
+    if removed is not None:
+        audit.rows_deleted = _metric(delete_obs, "deleted")
 
 
 def incremental_load(
@@ -249,7 +259,7 @@ def backfill_dates(
     affected_prior = prior.where(
         (F.col("call_date") >= date_literal(first_date)) & (F.col("call_date") <= date_literal(last_date))
     )
-    _replace(spark, audit, target_path, affected_prior, F.lit(True), fresh, SUMMARY_SCHEMA, staging_path)
+    _replace(spark, audit, target_path, affected_prior, None, fresh, SUMMARY_SCHEMA, staging_path)
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.summary_rows = audit.rows_inserted = _metric(fresh_obs, "rows")
     return audit
@@ -265,13 +275,15 @@ def repair_late_hours(
 ) -> LoadAudit:
     """Recomputes only the hours touched by tickets that arrived at or after ``since``.
 
-    A touched hour is the call hour of a late ticket's start_time. Its stored
-    rows are replaced by the summary of all tickets in that hour, whatever
-    their arrival time; untouched hours keep their rows.
+    A touched hour is the call hour of a late ticket's start_time; a late
+    ticket without a start_time touches the NULL hour. Stored rows of touched
+    hours are replaced by the summary of all tickets in those hours, whatever
+    their arrival time; untouched hours keep their rows, so the result equals
+    a full rebuild.
     """
     audit = LoadAudit(job="repair_late_hours", target=target_path, threshold=since)
     touched = (
-        tickets.where((F.col("create_date") >= ntz_literal(since)) & F.col("start_time").isNotNull())
+        tickets.where(F.col("create_date") >= ntz_literal(since))
         .select(F.to_date("start_time").alias("t_date"), F.hour("start_time").alias("t_hour"))
         .distinct()
     )
@@ -280,15 +292,15 @@ def repair_late_hours(
     if audit.touched_hours == 0:
         audit.skipped = True
         return audit
-    hour_of = [F.to_date("start_time") == F.col("t_date"), F.hour("start_time") == F.col("t_hour")]
+    hour_of = F.to_date("start_time").eqNullSafe(F.col("t_date")) & F.hour("start_time").eqNullSafe(F.col("t_hour"))
     window = tickets.join(touched, hour_of, "left_semi")
     fresh, read_obs, fresh_obs = _observed_fresh(window, clients, FINE_BUCKETS, True)
     prior = read_summary(spark, target_path, SUMMARY_SCHEMA)
-    touched_dates = touched.select(F.col("t_date").alias("call_date")).distinct()
-    affected_prior = prior.join(touched_dates, "call_date", "left_semi")
+    touched_dates = touched.select(F.col("t_date").alias("d")).distinct()
+    affected_prior = prior.join(touched_dates, prior["call_date"].eqNullSafe(touched_dates["d"]), "left_semi")
     flagged = affected_prior.join(
         touched.select("t_date", "t_hour", F.lit(True).alias("touched")),
-        (F.col("call_date") == F.col("t_date")) & (F.col("call_hour") == F.col("t_hour")),
+        F.col("call_date").eqNullSafe(F.col("t_date")) & F.col("call_hour").eqNullSafe(F.col("t_hour")),
         "left",
     ).select(*SUMMARY_SCHEMA.fieldNames(), F.coalesce("touched", F.lit(False)).alias("touched"))
     _replace(spark, audit, target_path, flagged, F.col("touched"), fresh, SUMMARY_SCHEMA, staging_path)
@@ -306,3 +318,51 @@ def stage_rows_plain(rows: DataFrame, path: str) -> DataFrame:
 def summary_target(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for a summary table written by one run."""
     return os.path.join(run_folder(spark, purpose), "call_metrics_summary")
+
+
+def legacy_deleted_rows(
+    stored: DataFrame, tickets: DataFrame, clients: DataFrame, as_of: dt.datetime, hours_back: int = DEFAULT_HOURS_BACK
+) -> DataFrame:
+    """Stored legacy rows the key-matching refresh at ``as_of`` would delete."""
+    threshold = as_of - dt.timedelta(hours=hours_back)
+    fresh = legacy_summary(tickets.where(F.col("start_time") >= ntz_literal(threshold)), clients)
+    return deleted_by_keys(stored, fresh)
+
+
+def skip_empty_window(
+    tickets: DataFrame,
+    first_refresh: dt.datetime,
+    last_refresh: dt.datetime,
+    every: dt.timedelta = dt.timedelta(minutes=5),
+    hours_back: int = DEFAULT_HOURS_BACK,
+) -> DataFrame:
+    """For each planned refresh time r, the tickets starting at or after r - hours_back.
+
+    A ticket counts for every refresh whose threshold it reaches, i.e. for
+    refreshes 0..k with k = floor((start - first threshold) / every). Tickets
+    are counted per k (an aggregate, no join against the schedule) and each
+    refresh sums the counts of k at or above its own index.
+    """
+    spark = tickets.sparkSession
+    step = int(every.total_seconds() * 1_000_000)
+    count = int((last_refresh - first_refresh) / every) + 1
+    first_threshold = first_refresh - dt.timedelta(hours=hours_back)
+    base = int((first_threshold - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    k = F.least(F.floor((ntz_micros("start_time") - F.lit(base)) / F.lit(step)), F.lit(count - 1))
+    per_k = (
+        tickets.where(F.col("start_time") >= ntz_literal(first_threshold))
+        .groupBy(k.cast("int").alias("k"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    schedule = spark.range(count).select(F.col("id").cast("int").alias("i"))
+    times = F.lit(first_refresh.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") + F.make_dt_interval(
+        secs=F.col("i") * F.lit(every.total_seconds())
+    )
+    with_counts = schedule.join(per_k, F.col("k") == F.col("i"), "left").select(
+        "i", F.coalesce("n", F.lit(0)).alias("n")
+    )
+    suffix = Window.partitionBy().orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    window_rows = F.sum("n").over(suffix)
+    return with_counts.select(
+        times.alias("refresh_time"), window_rows.cast("long").alias("window_rows")
+    ).withColumn("will_write", F.col("window_rows") > 0)

@@ -8,6 +8,8 @@ fresh folder under the cluster's shared folder and return it read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,3 +66,17 @@ def hourly_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coarse_buckets_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary with the eight coarse ranges derived from the fourteen fine ones."""
     return coarse_from_fine(hourly_summary_rows(spark, tables_dir))
+
+
+FIRST_PLANNED_REFRESH = dt.datetime(2026, 12, 31, 22, 0, 0)
+LAST_PLANNED_REFRESH = dt.datetime(2027, 1, 1, 3, 55, 0)
+
+
+def skip_empty_window(
+    spark: SparkSession,
+    tables_dir: str,
+    first_refresh: dt.datetime = FIRST_PLANNED_REFRESH,
+    last_refresh: dt.datetime = LAST_PLANNED_REFRESH,
+) -> DataFrame:
+    """For each planned five-minute refresh, whether its two-hour window holds tickets."""
+    return loads.skip_empty_window(read_tickets(spark, tables_dir), first_refresh, last_refresh)
