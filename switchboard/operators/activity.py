@@ -560,3 +560,64 @@ ANSWER_FLAG_DISAGREEMENT_SQL = _KEPT + (
     "count(*) FILTER (WHERE answered = 1 AND is_answered = 0)::BIGINT AS rule_only, "
     "count(*) FILTER (WHERE is_answered IS NULL)::BIGINT AS flag_null FROM kept GROUP BY ALL"
 )
+
+
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+
+
+def session_calls(tickets: DataFrame) -> DataFrame:
+    """Distinct timed calls with a calling number, all statuses, with the answered flag."""
+    from switchboard.operators.base import flag_calls
+
+    calls = flag_calls(tickets).where(F.col("source_number").isNotNull() & F.col("start_time").isNotNull())
+    return distinct_tickets(calls).select("ticket_id", "source_number", "start_time", "answered")
+
+
+def sessions_from_calls(calls: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Contact sessions per number: a gap of ``gap_micros`` or more starts a new one.
+
+    Calls are split by number and clock hour. Within an hour bucket the
+    previous call comes from a window over that bucket; the first call of a
+    bucket looks at the last call of the number's previous bucket. Session
+    numbers are the running count of session starts, built from per-bucket
+    counts, so only per-bucket aggregates are windowed per number.
+    """
+    t = ntz_micros("start_time")
+    rows = calls.withColumn("t", t).withColumn("bucket", F.floor(F.col("t") / F.lit(HOUR_MICROS)))
+    in_bucket = Window.partitionBy("source_number", "bucket").orderBy("t", "ticket_id")
+    rows = rows.withColumn("prev_t", F.lag("t").over(in_bucket))
+    per_bucket = rows.groupBy("source_number", "bucket").agg(F.max("t").alias("last_t"))
+    by_bucket = Window.partitionBy("source_number").orderBy("bucket")
+    per_bucket = per_bucket.withColumn("prev_bucket_last", F.lag("last_t").over(by_bucket))
+    rows = rows.join(per_bucket.select("source_number", "bucket", "prev_bucket_last"), ["source_number", "bucket"])
+    prev = F.coalesce(F.col("prev_t"), F.col("prev_bucket_last"))
+    rows = rows.withColumn("starts", (prev.isNull() | (F.col("t") - prev >= F.lit(gap_micros))).cast("long"))
+    rows = rows.withColumn(
+        "starts_in_bucket", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    bucket_starts = rows.groupBy("source_number", "bucket").agg(F.sum("starts").alias("bucket_starts"))
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    bucket_starts = bucket_starts.withColumn("offset", F.coalesce(F.sum("bucket_starts").over(earlier), F.lit(0)))
+    rows = rows.join(bucket_starts.select("source_number", "bucket", "offset"), ["source_number", "bucket"])
+    rows = rows.withColumn("session", F.col("offset") + F.col("starts_in_bucket"))
+    return rows.groupBy("source_number", "session").agg(
+        F.min("start_time").alias("session_start"),
+        F.max("start_time").alias("last_call_start"),
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("answered").cast("long").alias("answered"),
+    ).drop("session")
+
+
+def caller_sessions(tickets: DataFrame) -> DataFrame:
+    return sessions_from_calls(session_calls(tickets))
+
+
+CALLER_SESSIONS_SQL = (
+    f"WITH c AS (SELECT DISTINCT ticket_id, source_number, start_time, {_ANSWERED} AS answered FROM call_tickets "
+    "WHERE source_number IS NOT NULL AND start_time IS NOT NULL), "
+    "g AS (SELECT *, lag(start_time) OVER (PARTITION BY source_number ORDER BY start_time, ticket_id) AS prev FROM c), "
+    "s AS (SELECT *, sum(CASE WHEN prev IS NULL OR start_time >= prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY source_number ORDER BY start_time, ticket_id ROWS UNBOUNDED PRECEDING) AS sid FROM g) "
+    "SELECT source_number, min(start_time) AS session_start, max(start_time) AS last_call_start, count(*)::BIGINT AS calls, "
+    "sum(answered)::BIGINT AS answered FROM s GROUP BY source_number, sid"
+)

@@ -26,9 +26,10 @@ from switchboard.schemas import (
 DIMENSION_KEYS = GRAIN_KEYS[:6]
 
 
-def summary_inputs(kept: DataFrame, bucket_value: str = "talk_time") -> DataFrame:
+def summary_inputs(kept: DataFrame, bucket_value: str = "talk_time", extra: tuple[str, ...] = ()) -> DataFrame:
     """Kept base rows reduced to the grain labels and the per-call measures."""
     return kept.select(
+        *extra,
         "client_id",
         "direction",
         "marker_type",
@@ -57,7 +58,9 @@ def summary_measures(buckets=FINE_BUCKETS) -> list[Column]:
     ]
 
 
-def finish_summary(grouped: DataFrame, buckets=FINE_BUCKETS, with_rollup_columns: bool = True) -> DataFrame:
+def finish_summary(
+    grouped: DataFrame, buckets=FINE_BUCKETS, with_rollup_columns: bool = True, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Adds the two averages and orders the columns as the stored table."""
     cols = [F.col(k) for k in GRAIN_KEYS]
     cols += [F.col(c) for c in ("total_calls", "total_answered", "total_unanswered")]
@@ -68,7 +71,7 @@ def finish_summary(grouped: DataFrame, buckets=FINE_BUCKETS, with_rollup_columns
     ]
     if with_rollup_columns:
         cols += [F.col(c) for c in ("handle_time_sum_sec", "handle_time_n", "acw_sum_sec", "acw_n")]
-    return grouped.select(*cols)
+    return grouped.select(*cols, *extra)
 
 
 def hourly_summary(

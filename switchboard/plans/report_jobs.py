@@ -152,6 +152,10 @@ def forecast_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.forecast_hourly_volume(read_tickets(spark, tables_dir))
 
 
+def caller_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.caller_sessions(read_tickets(spark, tables_dir))
+
+
 def queue_time_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.queue_time_abandonment(read_tickets(spark, tables_dir))
 

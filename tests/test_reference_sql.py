@@ -46,6 +46,7 @@ CASES = {
     "abandonment_trend": (report_jobs.abandonment_trend, activity.ABANDONMENT_TREND_SQL),
     "volume_anomalies": (report_jobs.volume_anomalies, activity.VOLUME_ANOMALIES_SQL),
     "top_callers": (report_jobs.top_callers, activity.TOP_CALLERS_SQL),
+    "caller_sessions": (report_jobs.caller_sessions, activity.CALLER_SESSIONS_SQL),
     "queue_time_abandonment": (report_jobs.queue_time_abandonment, activity.QUEUE_TIME_ABANDONMENT_SQL),
     "answer_flag_disagreement": (report_jobs.answer_flag_disagreement, activity.ANSWER_FLAG_DISAGREEMENT_SQL),
     "orphan_client_tickets": (report_jobs.orphan_client_tickets, quality.ORPHAN_CLIENT_TICKETS_SQL),
