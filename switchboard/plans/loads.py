@@ -81,8 +81,12 @@ def duplicate_client_id_count(clients: DataFrame) -> int:
 
 
 def _metric(obs: Observation, name: str) -> int:
-    value = obs.get.get(name)
-    return int(value or 0)
+    """An observed count; 0 when the optimizer removed the observed plan as provably empty."""
+    try:
+        metrics = obs.get
+    except Exception:
+        return 0
+    return int(metrics.get(name) or 0)
 
 
 def full_load(spark: SparkSession, tickets: DataFrame, clients: DataFrame, target_path: str) -> LoadAudit:
