@@ -152,8 +152,9 @@ def _replace(
         carried = observed_prior.where(~removed).select(*schema.fieldNames())
         merged = carried.unionByName(fresh.select(*schema.fieldNames()))
     staged = stage_rows(merged, staging_path or run_folder(spark, "staging"), schema)
-    affected = list(dict.fromkeys(affected_dates + distinct_dates(staged)))
-    audit.emptied_dates = publish_dates(spark, staged, target_path, affected, schema)
+    staged_dates = distinct_dates(staged)
+    affected = list(dict.fromkeys(affected_dates + staged_dates))
+    audit.emptied_dates = publish_dates(spark, staged, target_path, affected, schema, set(staged_dates))
     if removed is not None:
         audit.rows_deleted = _metric(delete_obs, "deleted")
 
@@ -232,8 +233,9 @@ def incremental_load_by_keys(
     affected_dates = distinct_dates(affected_prior)
     merged = merged_prior.unionByName(staged_fresh)
     staged = stage_rows(merged, staging_path or run_folder(spark, "staging"), LEGACY_SUMMARY_SCHEMA)
-    affected = list(dict.fromkeys(affected_dates + distinct_dates(staged)))
-    audit.emptied_dates = publish_dates(spark, staged, target_path, affected, LEGACY_SUMMARY_SCHEMA)
+    staged_dates = distinct_dates(staged)
+    affected = list(dict.fromkeys(affected_dates + staged_dates))
+    audit.emptied_dates = publish_dates(spark, staged, target_path, affected, LEGACY_SUMMARY_SCHEMA, set(staged_dates))
     audit.rows_deleted = _metric(delete_obs, "deleted")
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.summary_rows = audit.rows_inserted = _metric(fresh_obs, "rows")

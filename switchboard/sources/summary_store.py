@@ -71,11 +71,13 @@ def publish_dates(
     target_path: str,
     affected_dates: list[dt.date | None],
     schema: T.StructType,
+    staged_dates: set | None = None,
 ) -> list[dt.date | None]:
     """Replaces the affected call_date partitions of the target with the staged rows.
 
     Dates that receive staged rows are overwritten dynamically in one write;
     affected dates left without rows are emptied. Returns the emptied dates.
+    ``staged_dates`` may pass the staged rows' dates when the caller knows them.
     """
     (
         staged.hint("rebalance", PARTITION_COLUMN)
@@ -84,7 +86,8 @@ def publish_dates(
         .partitionBy(PARTITION_COLUMN)
         .parquet(target_path)
     )
-    staged_dates = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    if staged_dates is None:
+        staged_dates = set(distinct_dates(staged))
     emptied = [d for d in affected_dates if d not in staged_dates]
     if emptied:
         data_schema = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN])

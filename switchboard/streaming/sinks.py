@@ -36,20 +36,24 @@ class SummaryUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = stage_rows(batch, os.path.join(self.staging_root, f"changed-{batch_id}"), self.schema)
-        dates = [r[0] for r in changed.select("call_date").distinct().collect()]
-        if not dates:
-            return
-        prior = read_summary(spark, self.target_path, self.schema)
-        touched = prior.where(
-            F.col("call_date").isin([d for d in dates if d is not None])
-            | (F.col("call_date").isNull() if None in dates else F.lit(False))
-        )
-        keys = changed.select(*[F.col(k).alias(f"r_{k}") for k in GRAIN_KEYS])
-        survivors = touched.join(keys, null_safe_keys_condition(touched, keys), "left_anti")
-        merged = survivors.unionByName(changed)
-        staged = stage_rows(merged, os.path.join(self.staging_root, f"merged-{batch_id}"), self.schema)
-        publish_dates(spark, staged, self.target_path, dates, self.schema)
+        changed = batch.select(*self.schema.fieldNames()).persist()
+        try:
+            dates = [r[0] for r in changed.select("call_date").distinct().collect()]
+            if not dates:
+                return
+            prior = read_summary(spark, self.target_path, self.schema)
+            known = [d for d in dates if d is not None]
+            in_dates = F.col("call_date").isin(known) if known else F.lit(False)
+            if None in dates:
+                in_dates = in_dates | F.col("call_date").isNull()
+            touched = prior.where(in_dates)
+            keys = changed.select(*[F.col(k).alias(f"r_{k}") for k in GRAIN_KEYS])
+            survivors = touched.join(keys, null_safe_keys_condition(touched, keys), "left_anti")
+            merged = survivors.unionByName(changed)
+            staged = stage_rows(merged, os.path.join(self.staging_root, f"merged-{batch_id}"), self.schema)
+            publish_dates(spark, staged, self.target_path, dates, self.schema, set(dates))
+        finally:
+            changed.unpersist()
 
 
 class ChangelogTable:
