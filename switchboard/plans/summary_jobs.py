@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from switchboard.operators.base import base_master
-from switchboard.operators.summary import coarse_from_fine, summarize_tickets
+from switchboard.operators.summary import coarse_from_fine, legacy_summary, summarize_tickets
 from switchboard.plans import loads
 from switchboard.sources.summary_store import read_summary
 from switchboard.sources.tables import read_clients, read_tickets
@@ -80,3 +80,8 @@ def skip_empty_window(
 ) -> DataFrame:
     """For each planned five-minute refresh, whether its two-hour window holds tickets."""
     return loads.skip_empty_window(read_tickets(spark, tables_dir), first_refresh, last_refresh)
+
+
+def legacy_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary as the legacy refresh computes it: eight coarse ranges, no sums or counts."""
+    return legacy_summary(read_tickets(spark, tables_dir), read_clients(spark, tables_dir))

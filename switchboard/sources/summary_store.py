@@ -104,3 +104,14 @@ def distinct_dates(rows: DataFrame) -> list[dt.date | None]:
 
 def date_literal(day: dt.date) -> F.Column:
     return F.lit(day.isoformat()).cast("date")
+
+
+def append_summary(rows: DataFrame, path: str, schema: T.StructType) -> None:
+    """Adds rows to the stored table without touching existing ones (no key matching)."""
+    (
+        rows.select(*schema.fieldNames())
+        .hint("rebalance", PARTITION_COLUMN)
+        .write.mode("append")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
