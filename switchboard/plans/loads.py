@@ -172,17 +172,17 @@ def incremental_load(
 
     Every stored row from that hour on is replaced by the summary of tickets
     starting between the threshold and ``as_of``; earlier hours and NULL dates
-    are kept. When the window holds no ticket the target is left untouched.
+    are kept. When no ticket starts at or after the threshold the target is
+    left untouched.
     Rerunning with the same ``as_of`` gives the same table.
     """
     threshold = floor_hour(as_of - dt.timedelta(hours=hours_back))
     audit = LoadAudit(job="incremental_load", target=target_path, threshold=threshold)
-    window = tickets.where(
-        (F.col("start_time") >= ntz_literal(threshold)) & (F.col("start_time") <= ntz_literal(as_of))
-    )
-    if window.isEmpty():
+    from_threshold = tickets.where(F.col("start_time") >= ntz_literal(threshold))
+    if from_threshold.isEmpty():
         audit.skipped = True
         return audit
+    window = from_threshold.where(F.col("start_time") <= ntz_literal(as_of))
     fresh, read_obs, fresh_obs = _observed_fresh(window, clients, FINE_BUCKETS, True)
     prior = read_summary(spark, target_path, SUMMARY_SCHEMA)
     first_day = threshold.date()

@@ -13,7 +13,7 @@ import pytest
 from switchboard.operators import activity, call_log, quality, reports
 from switchboard.operators.base import BASE_MASTER_SQL
 from switchboard.operators.summary import HOURLY_SUMMARY_SQL
-from switchboard.plans import report_jobs, summary_jobs
+from switchboard.plans import operator_jobs, report_jobs, summary_jobs
 from tests.support import assert_same_rows, duck_connection
 
 CASES = {
@@ -60,6 +60,12 @@ CASES = {
     "label_truncation_report": (report_jobs.label_truncation_report, quality.LABEL_TRUNCATION_REPORT_SQL),
     "call_log_quality": (report_jobs.call_log_quality, call_log.CALL_LOG_QUALITY_SQL),
     "daily_status_breakdown": (report_jobs.daily_status_breakdown, call_log.DAILY_STATUS_BREAKDOWN_SQL),
+    "ticket_flags": (operator_jobs.ticket_flags, operator_jobs.TICKET_FLAGS_SQL),
+    "kept_tickets": (operator_jobs.kept_tickets, operator_jobs.KEPT_TICKETS_SQL),
+    "enriched_tickets": (operator_jobs.enriched_tickets, operator_jobs.ENRICHED_TICKETS_SQL),
+    "lookback_tickets": (operator_jobs.lookback_tickets, operator_jobs.LOOKBACK_TICKETS_SQL),
+    "lookback_call_log": (operator_jobs.lookback_call_log, operator_jobs.LOOKBACK_CALL_LOG_SQL),
+    "ticket_measures": (operator_jobs.ticket_measures, operator_jobs.TICKET_MEASURES_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
