@@ -10,6 +10,9 @@
 
 Every job returns a ``LoadAudit``. Counts are gathered with ``Observation``
 during the write itself, so auditing costs no extra pass over the tickets.
+Observed counts are per task attempt: if a stage is re-run after an executor
+is lost they can exceed the data, whereas rows written are counted from the
+written table.
 Partial jobs touch only the call_date partitions they replace; the target is
 read with partition filters, so untouched dates are never scanned.
 """
@@ -111,7 +114,9 @@ def full_load(spark: SparkSession, tickets: DataFrame, clients: DataFrame, targe
     audit.ticket_rows = _metric(source_obs, "ticket_rows")
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.rows_kept = _metric(read_obs, "rows_kept")
-    audit.summary_rows = audit.rows_written = audit.rows_inserted = _metric(write_obs, "rows")
+    audit.summary_rows = _metric(write_obs, "rows")
+    # counted from the written files, so a stage re-run after a lost executor cannot inflate it
+    audit.rows_written = audit.rows_inserted = read_summary(spark, target_path).count()
     audit.duplicate_client_ids = duplicate_client_id_count(clients)
     audit.extra_join_rows = audit.rows_read - audit.ticket_rows
     return audit

@@ -45,7 +45,7 @@ def full_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     row = (
         audit.rows_read,
         audit.rows_kept,
-        audit.summary_rows,
+        audit.rows_written,
         audit.rows_written,
         audit.duplicate_client_ids,
         audit.extra_join_rows,
