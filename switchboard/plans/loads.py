@@ -39,7 +39,7 @@ from switchboard.sources.summary_store import (
     publish_dates,
     read_summary,
     stage_rows,
-    write_summary,
+    stored_dates,
 )
 
 DEFAULT_HOURS_BACK = 2
@@ -92,12 +92,21 @@ def _metric(obs: Observation, name: str) -> int:
     return int(metrics.get(name) or 0)
 
 
-def full_load(spark: SparkSession, tickets: DataFrame, clients: DataFrame, target_path: str) -> LoadAudit:
+def full_load(
+    spark: SparkSession,
+    tickets: DataFrame,
+    clients: DataFrame,
+    target_path: str,
+    staging_path: str | None = None,
+) -> LoadAudit:
     """Rebuilds the whole summary (fourteen ranges) and replaces the stored table.
 
-    An empty source leaves an empty table. The audit reports rows read after
-    the client join, rows kept after the status filter, summary rows written,
-    and client ids listed more than once.
+    The summary is built into a staging folder first; only then are all its
+    dates published and the dates it no longer has emptied, so a failure
+    while aggregating leaves the stored table as it was. An empty source
+    leaves an empty table. The audit reports rows read after the client
+    join, rows kept after the status filter, summary rows written, and
+    client ids listed more than once.
     """
     source_obs = Observation("tickets_read")
     read_obs = Observation("full_load_read")
@@ -109,8 +118,12 @@ def full_load(spark: SparkSession, tickets: DataFrame, clients: DataFrame, targe
         F.count_if(kept_call()).alias("rows_kept"),
     )
     summary = hourly_summary(kept_calls(base)).observe(write_obs, F.count(F.lit(1)).alias("rows"))
-    write_summary(summary, target_path)
+    staged = stage_rows(summary, staging_path or run_folder(spark, "full_load_staging"), SUMMARY_SCHEMA)
+    prior_dates = stored_dates(spark, target_path)
+    staged_dates = distinct_dates(staged)
+    affected = list(dict.fromkeys(prior_dates + staged_dates))
     audit = LoadAudit(job="full_load", target=target_path)
+    audit.emptied_dates = publish_dates(spark, staged, target_path, affected, SUMMARY_SCHEMA, set(staged_dates))
     audit.ticket_rows = _metric(source_obs, "ticket_rows")
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.rows_kept = _metric(read_obs, "rows_kept")

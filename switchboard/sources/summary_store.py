@@ -79,9 +79,9 @@ def publish_dates(
     affected dates left without rows are emptied. Returns the emptied dates.
     ``staged_dates`` may pass the staged rows' dates when the caller knows them.
     """
+    # staged files already hold one date each, so publishing needs no shuffle
     (
-        staged.hint("rebalance", PARTITION_COLUMN)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(target_path)
@@ -97,6 +97,13 @@ def publish_dates(
     return emptied
 
 
+def stored_dates(spark: SparkSession, path: str, schema: T.StructType = SUMMARY_SCHEMA) -> list[dt.date | None]:
+    """The call_date partitions a stored table holds; none when it was never written."""
+    if not path_exists(spark, path):
+        return []
+    return distinct_dates(read_summary(spark, path, schema))
+
+
 def distinct_dates(rows: DataFrame) -> list[dt.date | None]:
     """Distinct call_date values; bounded by the calendar, not by the data."""
     return [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
