@@ -104,12 +104,6 @@ def week_start(column: str | Column) -> Column:
     return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
 
 
-def floor_to_hour(column: str | Column) -> Column:
-    c = F.col(column) if isinstance(column, str) else column
-    d = F.to_date(c)
-    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.hour(c), F.lit(0), F.lit(0))
-
-
 def range_label(column: str, buckets) -> Column:
     """Name of the inclusive range holding the value; NULL for NULL (and for no range)."""
     expr = None

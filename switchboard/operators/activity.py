@@ -23,7 +23,6 @@ from switchboard.operators.base import flag_calls, kept_flagged
 from switchboard.schemas import NO_AGENT
 
 HOUR_MICROS = 3_600_000_000
-DAY_MICROS = 24 * HOUR_MICROS
 
 
 def ntz_micros(column: str) -> F.Column:

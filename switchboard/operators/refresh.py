@@ -36,11 +36,6 @@ def deleted_by_keys(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return stored.join(keys, matching_keys_condition(stored, keys), "left_semi")
 
 
-def survivors_by_keys(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    keys = fresh.select(*[F.col(k).alias(f"fresh_{k}") for k in GRAIN_KEYS])
-    return stored.join(keys, matching_keys_condition(stored, keys), "left_anti")
-
-
 def refresh_loss(legacy: DataFrame, correct: DataFrame) -> DataFrame:
     """Per call hour: calls in the legacy result against a correct rebuild.
 

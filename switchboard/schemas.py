@@ -145,5 +145,4 @@ def summary_schema(buckets=FINE_BUCKETS, with_rollup_columns: bool = True) -> T.
 
 SUMMARY_SCHEMA = summary_schema()
 LEGACY_SUMMARY_SCHEMA = summary_schema(COARSE_BUCKETS, with_rollup_columns=False)
-SUMMARY_COLUMNS = SUMMARY_SCHEMA.fieldNames()
 LEGACY_SUMMARY_COLUMNS = LEGACY_SUMMARY_SCHEMA.fieldNames()

@@ -123,9 +123,6 @@ def agent_daily_board_stream(tickets: DataFrame) -> DataFrame:
 
 # Caller contact sessions.
 
-SESSION_KEYS = ["source_number", "session_start"]
-
-
 class SessionRefresh:
     """foreachBatch writer: logs new distinct calls, then re-sessionizes the numbers they touch.
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from switchboard.operators.base import base_master, kept_calls
-from switchboard.operators.summary import DIMENSION_KEYS, finish_summary, summarize_tickets, summary_inputs, summary_measures
+from switchboard.operators.summary import DIMENSION_KEYS, finish_summary, summary_inputs, summary_measures
 from switchboard.schemas import FINE_BUCKETS, GRAIN_KEYS, SUMMARY_SCHEMA
 from switchboard.streaming.sinks import ChangelogTable, SummaryUpsert
 
@@ -110,8 +110,3 @@ def start_late_aware_sink(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=DEFAULT_TRIGGER)
     return writer.start()
-
-
-def batch_equivalent(tickets: DataFrame, clients: DataFrame) -> DataFrame:
-    """What a drained stream must equal: the batch summary of timed tickets."""
-    return summarize_tickets(tickets.where(F.col("start_time").isNotNull()), clients)
