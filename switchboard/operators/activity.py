@@ -618,3 +618,84 @@ CALLER_SESSIONS_SQL = (
     "SELECT source_number, min(start_time) AS session_start, max(start_time) AS last_call_start, count(*)::BIGINT AS calls, "
     "sum(answered)::BIGINT AS answered FROM s GROUP BY source_number, sid"
 )
+
+
+def next_outbound(tickets: DataFrame, horizon_hours: int = 24) -> DataFrame:
+    """For each unanswered inbound kept call, the next outbound call to the same number.
+
+    Calls are bucketed by number and clock hour. The next outbound call after
+    t is either later in the same bucket (a window over that bucket) or the
+    first outbound call of one of the following ``horizon_hours`` buckets (a
+    window over per-bucket minima), so no task holds a hot number's raw rows
+    across buckets. ``delay_sec`` is NULL when nobody called back in time.
+    """
+    calls = (
+        distinct_tickets(timed(kept_flagged(tickets)))
+        .where(F.col("source_number").isNotNull() & F.col("direction").isin("IN", "OUT"))
+        .select(
+            "ticket_id",
+            "source_number",
+            "start_time",
+            "direction",
+            "unanswered",
+            ntz_micros("start_time").alias("t"),
+        )
+        .withColumn("bucket", F.floor(F.col("t") / F.lit(HOUR_MICROS)))
+    )
+    out_t = F.when(F.col("direction") == "OUT", F.col("t"))
+    later_in_bucket = Window.partitionBy("source_number", "bucket").orderBy("t").rangeBetween(1, Window.unboundedFollowing)
+    calls = calls.withColumn("next_out_same", F.min(out_t).over(later_in_bucket))
+    firsts = calls.groupBy("source_number", "bucket").agg(F.min(out_t).alias("first_out"))
+    ahead = Window.partitionBy("source_number").orderBy("bucket").rangeBetween(1, horizon_hours)
+    firsts = firsts.withColumn("next_out_later", F.min("first_out").over(ahead))
+    abandoned = calls.where((F.col("direction") == "IN") & (F.col("unanswered") == 1))
+    joined = abandoned.join(firsts.select("source_number", "bucket", "next_out_later"), ["source_number", "bucket"])
+    nxt = F.coalesce(F.col("next_out_same"), F.col("next_out_later"))
+    delay = nxt - F.col("t")
+    in_time = delay <= F.lit(horizon_hours * HOUR_MICROS)
+    return joined.select(
+        "ticket_id",
+        "source_number",
+        "start_time",
+        F.when(in_time, ((delay - delay % F.lit(1_000_000)) / F.lit(1_000_000)).cast("long")).alias("delay_sec"),
+    )
+
+
+def callback_responsiveness(tickets: DataFrame) -> DataFrame:
+    """Per day: abandoned inbound calls, how many got an outbound call back within 1 and 24 hours."""
+    marked = next_outbound(tickets)
+    return marked.groupBy(F.to_date("start_time").alias("call_date")).agg(
+        F.count(F.lit(1)).alias("abandoned_inbound"),
+        F.count_if(F.col("delay_sec") <= 3600).alias("called_back_1h"),
+        F.count_if(F.col("delay_sec").isNotNull()).alias("called_back_24h"),
+        F.percentile_approx("delay_sec", 0.5, 10000).cast("long").alias("median_delay_sec"),
+    )
+
+
+def queue_hour_abandonment(tickets: DataFrame) -> DataFrame:
+    """Abandonment by the hour callers entered the queue, per campaign and day."""
+    queued = kept_flagged(tickets).where(F.col("queue_date").isNotNull())
+    grouped = queued.groupBy(
+        "campaign_id", F.to_date("queue_date").alias("queue_day"), F.hour("queue_date").alias("queue_hour")
+    ).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("unanswered").cast("long").alias("unanswered"),
+        F.avg("queue_time").alias("avg_queue_sec"),
+    )
+    return grouped.withColumn("abandon_share", ratio("unanswered", "calls"))
+
+
+CALLBACK_EXACT_SQL = (
+    _KEPT
+    + ", d AS (SELECT DISTINCT ON (ticket_id) * FROM kept WHERE start_time IS NOT NULL AND source_number IS NOT NULL "
+    "AND direction IN ('IN', 'OUT')), "
+    "a AS (SELECT ticket_id, source_number, start_time, (SELECT min(o.start_time) FROM d o WHERE o.source_number = d.source_number "
+    "AND o.direction = 'OUT' AND o.start_time > d.start_time) AS nxt FROM d WHERE direction = 'IN' AND unanswered = 1) "
+    "SELECT ticket_id, source_number, start_time, CASE WHEN nxt <= start_time + INTERVAL 24 HOUR THEN "
+    "trunc((epoch_us(nxt) - epoch_us(start_time)) / 1000000.0)::BIGINT END AS delay_sec FROM a"
+)
+QUEUE_HOUR_ABANDONMENT_SQL = _KEPT + (
+    "SELECT campaign_id, CAST(queue_date AS DATE) AS queue_day, hour(queue_date)::INTEGER AS queue_hour, "
+    "count(*)::BIGINT AS calls, sum(unanswered)::BIGINT AS unanswered, avg(queue_time)::DOUBLE AS avg_queue_sec, "
+    "sum(unanswered)::DOUBLE / count(*) AS abandon_share FROM kept WHERE queue_date IS NOT NULL GROUP BY ALL"
+)

@@ -156,6 +156,18 @@ def caller_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.caller_sessions(read_tickets(spark, tables_dir))
 
 
+def callback_responsiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.callback_responsiveness(read_tickets(spark, tables_dir))
+
+
+def next_outbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.next_outbound(read_tickets(spark, tables_dir))
+
+
+def queue_hour_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.queue_hour_abandonment(read_tickets(spark, tables_dir))
+
+
 def queue_time_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.queue_time_abandonment(read_tickets(spark, tables_dir))
 

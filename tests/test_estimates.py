@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from switchboard.operators.activity import next_outbound
 from switchboard.operators.reports import erlang_agents
 from switchboard.plans import report_jobs
+from switchboard.schemas import TICKET_COLUMNS, TICKETS_SCHEMA
 from tests.support import duck_connection
 
 KEPT = (
@@ -116,3 +119,20 @@ def test_forecast_covers_the_week_after_the_history(spark, folder):
     assert rows
     assert all(0 < (r.forecast_date - last).days <= 7 for r in rows)
     assert all(r.forecast_calls > 0 for r in rows)
+
+
+def test_next_outbound_with_ties(spark):
+    def call(tid, minute, direction, answered):
+        values = {c: None for c in TICKET_COLUMNS}
+        start = dt.datetime(2024, 1, 1, 10, 0) + dt.timedelta(minutes=minute)
+        values.update(
+            ticket_id=tid, create_date=start, start_time=start, campaign_id=1, status="CLOSED", direction=direction,
+            source_number="555", agent_id="7" if answered else "\\N", answer_time="2024-01-01 10:00:00",
+        )
+        return tuple(values[c] for c in TICKET_COLUMNS)
+
+    # made-up calls from one number: two at 10:00 (one outbound), callbacks at 10:30 and next day
+    rows = [call(1, 0, "IN", False), call(2, 0, "OUT", True), call(3, 30, "OUT", True), call(4, 45, "IN", False),
+            call(5, 24 * 60 + 50, "OUT", True)]
+    got = {r.ticket_id: r.delay_sec for r in next_outbound(spark.createDataFrame(rows, TICKETS_SCHEMA)).collect()}
+    assert got == {1: 1800, 4: None}

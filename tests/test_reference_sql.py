@@ -47,6 +47,8 @@ CASES = {
     "volume_anomalies": (report_jobs.volume_anomalies, activity.VOLUME_ANOMALIES_SQL),
     "top_callers": (report_jobs.top_callers, activity.TOP_CALLERS_SQL),
     "caller_sessions": (report_jobs.caller_sessions, activity.CALLER_SESSIONS_SQL),
+    "next_outbound": (report_jobs.next_outbound, activity.CALLBACK_EXACT_SQL),
+    "queue_hour_abandonment": (report_jobs.queue_hour_abandonment, activity.QUEUE_HOUR_ABANDONMENT_SQL),
     "queue_time_abandonment": (report_jobs.queue_time_abandonment, activity.QUEUE_TIME_ABANDONMENT_SQL),
     "answer_flag_disagreement": (report_jobs.answer_flag_disagreement, activity.ANSWER_FLAG_DISAGREEMENT_SQL),
     "orphan_client_tickets": (report_jobs.orphan_client_tickets, quality.ORPHAN_CLIENT_TICKETS_SQL),
