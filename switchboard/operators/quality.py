@@ -83,14 +83,17 @@ def data_quality_profile(tickets: DataFrame) -> DataFrame:
 def duplicate_ticket_rows(tickets: DataFrame) -> DataFrame:
     """Ticket ids delivered more than once; identical when every copy is equal.
 
-    Copies are identical exactly when the least and greatest full row agree
-    under Spark's total row ordering (NULL equal to NULL).
+    Repeated ids are found from the ids alone; only their rows are then
+    compared. Copies are identical exactly when the least and greatest full
+    row agree under Spark's total row ordering (NULL equal to NULL).
     """
-    row = F.struct(*[F.col(c) for c in TICKET_COLUMNS])
-    grouped = tickets.groupBy("ticket_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi")
+    repeated = (
+        tickets.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     )
-    return grouped.where(F.col("copies") >= 2).select(
+    copies = tickets.join(repeated.select("ticket_id"), "ticket_id", "left_semi")
+    row = F.struct(*[F.col(c) for c in TICKET_COLUMNS])
+    compared = copies.groupBy("ticket_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    return repeated.join(compared, "ticket_id").select(
         "ticket_id", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
     )
 
