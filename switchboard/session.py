@@ -8,14 +8,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for: adaptive execution (runtime coalescing,
-# skew-join splitting, rebalanced writes), a zone-less UTC session clock, and
+# Settings the jobs are designed for: adaptive execution (runtime coalescing
+# to ~128 MB partitions, skew-join splitting, rebalanced writes), streaming
+# state kept in RocksDB off the JVM heap, a zone-less UTC session clock, and
 # no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
