@@ -668,7 +668,7 @@ def callback_responsiveness(tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("abandoned_inbound"),
         F.count_if(F.col("delay_sec") <= 3600).alias("called_back_1h"),
         F.count_if(F.col("delay_sec").isNotNull()).alias("called_back_24h"),
-        F.percentile_approx("delay_sec", 0.5, 10000).cast("long").alias("median_delay_sec"),
+        F.percentile_approx("delay_sec", 0.5, 1000).cast("long").alias("median_delay_sec"),
     )
 
 

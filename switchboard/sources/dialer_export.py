@@ -18,7 +18,7 @@ from __future__ import annotations
 import dataclasses
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,9 +72,12 @@ def _typed(i: int, dtype: T.DataType) -> tuple[Column, Column]:
     return raw, F.lit(True)
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its typed ticket columns, ``valid`` and ``reason``."""
-    data = classify_lines(lines).where(F.col("kind") == "data")
+def parse_export_lines(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Every data line with its typed ticket columns, ``valid`` and ``reason``.
+
+    ``classified`` may pass the lines already run through ``classify_lines``.
+    """
+    data = (classified if classified is not None else classify_lines(lines)).where(F.col("kind") == "data")
     typed = []
     checks = []
     for i, (name, dtype) in enumerate(TICKET_FIELDS):
@@ -124,12 +127,14 @@ def ingest_dialer_export(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     """Writes accepted tickets and quarantined lines as two Parquet tables.
 
     The parsed lines are written once to a staging table, so the raw lines are
-    scanned and parsed a single time for both outputs and the counts.
+    scanned and parsed a single time for both outputs and the counts; skipped
+    lines are counted during that same pass.
     """
-    classified = classify_lines(lines)
-    skipped = classified.where(F.col("kind") != "data").count()
+    skipped_obs = Observation("export_skipped")
+    classified = classify_lines(lines).observe(skipped_obs, F.count_if(F.col("kind") != "data").alias("skipped"))
     parsed_path = os.path.join(out_dir, "parsed_lines")
-    parse_export_lines(lines).write.mode("overwrite").parquet(parsed_path)
+    parse_export_lines(lines, classified).write.mode("overwrite").parquet(parsed_path)
+    skipped = int(skipped_obs.get.get("skipped") or 0)
     parsed = spark.read.parquet(parsed_path)
     tickets_path = os.path.join(out_dir, "export_tickets")
     quarantine_path = os.path.join(out_dir, "quarantine")

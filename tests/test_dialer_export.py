@@ -102,3 +102,15 @@ def test_merge_prefers_latest_then_export(spark):
     assert merged == {1: 10, 2: 2, 3: 30, 4: 40}
     rerun = dialer_export.merge_export(dialer_export.merge_export(table, export), export)
     assert {r["ticket_id"]: r["post_call_time"] for r in rerun.collect()} == merged
+
+
+def test_ingest_report_counts(spark, folder, scratch):
+    lines = read_export_lines(spark, folder)
+    report = dialer_export.ingest_dialer_export(spark, lines, scratch)
+    con = duck_connection(folder)
+    valid = con.execute(f"SELECT count(*) FROM ({dialer_export.INGEST_DIALER_EXPORT_SQL})").fetchall()[0][0]
+    invalid = con.execute(f"SELECT count(*) FROM ({dialer_export.QUARANTINED_LINES_SQL})").fetchall()[0][0]
+    parsed = con.execute(f"SELECT count(*) FROM ({dialer_export.PARSED_LINES_SQL})").fetchall()[0][0]
+    assert report.valid == valid
+    assert report.skipped == lines.count() - parsed
+    assert report.quarantined >= invalid
