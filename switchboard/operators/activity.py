@@ -699,3 +699,10 @@ QUEUE_HOUR_ABANDONMENT_SQL = _KEPT + (
     "count(*)::BIGINT AS calls, sum(unanswered)::BIGINT AS unanswered, avg(queue_time)::DOUBLE AS avg_queue_sec, "
     "sum(unanswered)::DOUBLE / count(*) AS abandon_share FROM kept WHERE queue_date IS NOT NULL GROUP BY ALL"
 )
+FORECAST_HOURLY_VOLUME_SQL = _KEPT + (
+    ", h AS (SELECT campaign_id, call_date, call_hour, count(*) AS calls FROM kept WHERE start_time IS NOT NULL GROUP BY ALL), "
+    "l AS (SELECT max(call_date) AS last FROM h), "
+    "r AS (SELECT h.*, (h.call_date + 7 * (CAST(floor((l.last - h.call_date) / 7) AS INTEGER) + 1)) AS forecast_date "
+    "FROM h, l WHERE h.call_date > l.last - 28) "
+    "SELECT campaign_id, forecast_date, call_hour, sum(calls) / 4.0 AS forecast_calls FROM r GROUP BY ALL"
+)

@@ -49,6 +49,7 @@ CASES = {
     "caller_sessions": (report_jobs.caller_sessions, activity.CALLER_SESSIONS_SQL),
     "next_outbound": (report_jobs.next_outbound, activity.CALLBACK_EXACT_SQL),
     "queue_hour_abandonment": (report_jobs.queue_hour_abandonment, activity.QUEUE_HOUR_ABANDONMENT_SQL),
+    "forecast_hourly_volume": (report_jobs.forecast_hourly_volume, activity.FORECAST_HOURLY_VOLUME_SQL),
     "queue_time_abandonment": (report_jobs.queue_time_abandonment, activity.QUEUE_TIME_ABANDONMENT_SQL),
     "answer_flag_disagreement": (report_jobs.answer_flag_disagreement, activity.ANSWER_FLAG_DISAGREEMENT_SQL),
     "orphan_client_tickets": (report_jobs.orphan_client_tickets, quality.ORPHAN_CLIENT_TICKETS_SQL),
