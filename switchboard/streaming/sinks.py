@@ -57,11 +57,27 @@ class SummaryUpsert:
 
 
 class ChangelogTable:
-    """foreachBatch writer keeping every batch's changed rows under its batch id."""
+    """foreachBatch writer keeping every batch's changed rows under its batch id.
 
-    def __init__(self, path: str, keys: list[str]):
+    Every ``snapshot_every`` batches the current view (the newest version of
+    each key, this batch included) is also written as a snapshot. Readers take
+    the newest snapshot plus only the batches after it, so reading stays
+    proportional to the live keys and the recent batches, not to the stream's
+    whole history. Earlier batch folders are left in place.
+    """
+
+    def __init__(self, path: str, keys: list[str], snapshot_every: int = 50):
         self.path = path
         self.keys = keys
+        self.snapshot_every = snapshot_every
+
+    @property
+    def log_path(self) -> str:
+        return os.path.join(self.path, "log")
+
+    @property
+    def snapshot_root(self) -> str:
+        return os.path.join(self.path, "snapshots")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         (
@@ -69,14 +85,43 @@ class ChangelogTable:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
-            .parquet(self.path)
+            .parquet(self.log_path)
         )
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            spark = batch.sparkSession
+            current = self._versions(spark, up_to=batch_id)
+            current.write.mode("overwrite").parquet(os.path.join(self.snapshot_root, f"{BATCH_COLUMN}={batch_id}"))
+
+    def _snapshot_ids(self, spark: SparkSession, up_to: int | None = None) -> list[int]:
+        if not path_exists(spark, self.snapshot_root):
+            return []
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshot_root)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
+                if path_exists(spark, os.path.join(self.snapshot_root, name, "_SUCCESS")):
+                    ids.append(int(name.split("=", 1)[1]))
+        return sorted(i for i in ids if up_to is None or i < up_to)
+
+    def _versions(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+        """Newest version of each key, from the newest snapshot and the batches after it."""
+        log = spark.read.parquet(self.log_path)
+        if up_to is not None:
+            log = log.where(F.col(BATCH_COLUMN) <= up_to)
+        snapshots = self._snapshot_ids(spark, up_to)
+        if snapshots:
+            last = snapshots[-1]
+            base = spark.read.parquet(os.path.join(self.snapshot_root, f"{BATCH_COLUMN}={last}"))
+            log = base.unionByName(log.where(F.col(BATCH_COLUMN) > last).select(*base.columns))
+        newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
+        ranked = log.withColumn("version_rank", F.row_number().over(newest))
+        return ranked.where(F.col("version_rank") == 1).drop("version_rank")
 
     def latest(self, spark: SparkSession, schema) -> DataFrame:
         """The newest version of each key (NULL keys are values)."""
-        if not path_exists(spark, self.path):
+        if not path_exists(spark, self.log_path):
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
-        newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
-        ranked = log.withColumn("version_rank", F.row_number().over(newest))
-        return ranked.where(F.col("version_rank") == 1).select(*schema.fieldNames())
+        return self._versions(spark).select(*schema.fieldNames())

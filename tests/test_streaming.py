@@ -11,6 +11,7 @@ from switchboard.operators.summary import summarize_tickets
 from switchboard.sources.summary_store import read_summary
 from switchboard.sources.tables import read_clients, read_tickets, stream_folder
 from switchboard.streaming import feeds, hourly
+from switchboard.streaming.sinks import ChangelogTable
 from tests.support import assert_same_rows
 
 
@@ -45,3 +46,21 @@ def test_dedup_with_horizon(spark, landed, scratch):
     query.awaitTermination()
     got = spark.read.parquet(out).select(*read_tickets(spark, folder).columns).collect()
     assert_same_rows(got, read_tickets(spark, folder).distinct().collect(), "deduplicated")
+
+
+def test_changelog_snapshots_keep_latest_versions(spark, scratch):
+    table = ChangelogTable(os.path.join(scratch, "log"), ["k"], snapshot_every=2)
+    schema = "k string, v bigint"
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 1), (None, 7)],
+        [("b", 3)],
+        [("a", 4), (None, 8)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        table(spark.createDataFrame(rows, schema), batch_id)
+    table(spark.createDataFrame(batches[4], schema), 4)  # a replayed batch rewrites the same rows
+    latest = {r.k: r.v for r in table.latest(spark, spark.createDataFrame([], schema).schema).collect()}
+    assert latest == {"a": 4, "b": 3, "c": 1, None: 8}
+    assert table._snapshot_ids(spark) == [2, 4]
