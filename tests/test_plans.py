@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from switchboard.operators.call_log import daily_report
-from switchboard.plans import loads, report_jobs, summary_jobs
+from switchboard.plans import export_jobs, loads, operator_jobs, report_jobs, summary_jobs
 from switchboard.plans.loads import ntz_literal
 from switchboard.sources.summary_store import read_summary
 from switchboard.sources.tables import read_call_log, read_clients, read_tickets
@@ -75,3 +75,25 @@ def test_full_load_single_shuffle_before_write(spark, folder):
     text = plan_text(summary_jobs.hourly_summary_rows(spark, folder))
     assert text.count("Exchange hashpartitioning") == 1
     assert "PushedFilters: [IsNotNull(status), Not(EqualTo(status,RECORDING))]" in text
+
+
+def _batch_jobs():
+    jobs = []
+    for module in (report_jobs, summary_jobs, operator_jobs, export_jobs):
+        for name in dir(module):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
+                code = getattr(fn, "__code__", None)
+                if code is not None and code.co_varnames[:2] == ("spark", "tables_dir"):
+                    jobs.append((module.__name__.rsplit(".", 1)[-1], name, fn))
+    return jobs
+
+
+LAZY_JOBS = [j for j in _batch_jobs() if not j[1].startswith(("run_", "full_load", "ingest", "merge", "stage"))]
+
+
+@pytest.mark.parametrize("module,name,job", LAZY_JOBS, ids=[f"{m}.{n}" for m, n, _ in LAZY_JOBS])
+def test_no_pairwise_joins_or_python(spark, folder, module, name, job):
+    text = plan_text(job(spark, folder))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in text, f"{module}.{name} plans {node}"
