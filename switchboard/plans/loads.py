@@ -120,7 +120,9 @@ def full_load(
     summary = hourly_summary(kept_calls(base)).observe(write_obs, F.count(F.lit(1)).alias("rows"))
     staged = stage_rows(summary, staging_path or run_folder(spark, "full_load_staging"), SUMMARY_SCHEMA)
     prior_dates = stored_dates(spark, target_path)
-    staged_dates = distinct_dates(staged)
+    # one pass over the staged files gives both the dates to publish and the rows they hold
+    per_date = {r[0]: r[1] for r in staged.groupBy("call_date").count().collect()}
+    staged_dates = list(per_date)
     affected = list(dict.fromkeys(prior_dates + staged_dates))
     audit = LoadAudit(job="full_load", target=target_path)
     audit.emptied_dates = publish_dates(spark, staged, target_path, affected, SUMMARY_SCHEMA, set(staged_dates))
@@ -128,8 +130,8 @@ def full_load(
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.rows_kept = _metric(read_obs, "rows_kept")
     audit.summary_rows = _metric(write_obs, "rows")
-    # counted from the written files, so a stage re-run after a lost executor cannot inflate it
-    audit.rows_written = audit.rows_inserted = read_summary(spark, target_path).count()
+    # counted from the staged files that were published, so a stage re-run after a lost executor cannot inflate it
+    audit.rows_written = audit.rows_inserted = sum(per_date.values())
     audit.duplicate_client_ids = duplicate_client_id_count(clients)
     audit.extra_join_rows = audit.rows_read - audit.ticket_rows
     return audit
