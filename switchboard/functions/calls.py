@@ -6,6 +6,9 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,3 +114,28 @@ def range_label(column: str, buckets) -> Column:
         cond = in_range(column, lo, hi)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_micros(column: str) -> F.Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp."""
+    since = F.col(column) - F.lit(_EPOCH).cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
+def event_time(column: str) -> F.Column:
+    """A zone-less timestamp as the instant with the same calendar fields in UTC, whatever the session time zone."""
+    return F.timestamp_micros(ntz_micros(column))
+
+
+def from_event_time(instant: str) -> F.Column:
+    """The zone-less timestamp that ``event_time`` turned into ``instant``."""
+    seconds = (F.unix_micros(F.col(instant)) / 1_000_000).cast("decimal(18,6)")
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def local_now(time_zone: str = "UTC") -> dt.datetime:
+    """The call center's current wall-clock time, zone-less like its timestamps."""
+    return dt.datetime.now(ZoneInfo(time_zone)).replace(tzinfo=None)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.calls import (
+    ntz_micros,
     cut_label,
     month_start,
     ratio,
@@ -25,18 +26,6 @@ from switchboard.schemas import NO_AGENT
 HOUR_MICROS = 3_600_000_000
 
 
-def ntz_micros(column: str) -> F.Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    c = F.col(column)
-    seconds = (
-        F.unix_date(F.to_date(c)).cast("long") * F.lit(86400)
-        + F.hour(c) * F.lit(3600)
-        + F.minute(c) * F.lit(60)
-        + F.second(c)
-    )
-    return seconds * F.lit(1_000_000) + F.date_format(c, "SSSSSS").cast("long")
-
-
 def with_agent(kept: DataFrame) -> DataFrame:
     """Kept calls taken by a known agent (not NULL, not the no-agent sentinel)."""
     return kept.where(F.col("agent_id").isNotNull() & (F.col("agent_id") != F.lit(NO_AGENT)))
@@ -570,39 +559,48 @@ def session_calls(tickets: DataFrame) -> DataFrame:
     return distinct_tickets(calls).select("ticket_id", "source_number", "start_time", "answered")
 
 
+def merge_sessions(pieces: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Joins parts of sessions of a number that lie less than ``gap_micros`` apart.
+
+    A part is a session of some of the calls. More calls can only join sessions,
+    never split them, so merging parts gives the sessions of all calls.
+    """
+    order = Window.partitionBy("source_number").orderBy("session_start", "last_call_start")
+    before = F.max("last_call_start").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = ntz_micros("session_start") - ntz_micros("before")
+    starts = (F.col("before").isNull() | (gap >= F.lit(gap_micros))).cast("long")
+    numbered = pieces.withColumn("before", before).withColumn("starts", starts)
+    return (
+        numbered.withColumn("session", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("source_number", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("last_call_start").alias("last_call_start"),
+            F.sum("calls").alias("calls"),
+            F.sum("answered").alias("answered"),
+        )
+        .drop("session")
+    )
+
+
 def sessions_from_calls(calls: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Contact sessions per number: a gap of ``gap_micros`` or more starts a new one.
 
-    Calls are split by number and clock hour. Within an hour bucket the
-    previous call comes from a window over that bucket; the first call of a
-    bucket looks at the last call of the number's previous bucket. Session
-    numbers are the running count of session starts, built from per-bucket
-    counts, so only per-bucket aggregates are windowed per number.
+    Sessions are formed within each number and clock hour, so a hot number is
+    spread over its hours. Only these few rows are then merged per number.
     """
-    t = ntz_micros("start_time")
-    rows = calls.withColumn("t", t).withColumn("bucket", F.floor(F.col("t") / F.lit(HOUR_MICROS)))
-    in_bucket = Window.partitionBy("source_number", "bucket").orderBy("t", "ticket_id")
-    rows = rows.withColumn("prev_t", F.lag("t").over(in_bucket))
-    per_bucket = rows.groupBy("source_number", "bucket").agg(F.max("t").alias("last_t"))
-    by_bucket = Window.partitionBy("source_number").orderBy("bucket")
-    per_bucket = per_bucket.withColumn("prev_bucket_last", F.lag("last_t").over(by_bucket))
-    rows = rows.join(per_bucket.select("source_number", "bucket", "prev_bucket_last"), ["source_number", "bucket"])
-    prev = F.coalesce(F.col("prev_t"), F.col("prev_bucket_last"))
-    rows = rows.withColumn("starts", (prev.isNull() | (F.col("t") - prev >= F.lit(gap_micros))).cast("long"))
-    rows = rows.withColumn(
-        "starts_in_bucket", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    bucket_starts = rows.groupBy("source_number", "bucket").agg(F.sum("starts").alias("bucket_starts"))
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    bucket_starts = bucket_starts.withColumn("offset", F.coalesce(F.sum("bucket_starts").over(earlier), F.lit(0)))
-    rows = rows.join(bucket_starts.select("source_number", "bucket", "offset"), ["source_number", "bucket"])
-    rows = rows.withColumn("session", F.col("offset") + F.col("starts_in_bucket"))
-    return rows.groupBy("source_number", "session").agg(
+    in_hour = Window.partitionBy("source_number", "bucket").orderBy("t", "ticket_id")
+    rows = calls.withColumn("t", ntz_micros("start_time")).withColumn("bucket", F.floor(F.col("t") / F.lit(HOUR_MICROS)))
+    starts = (F.col("t") - F.lag("t").over(in_hour) >= F.lit(gap_micros)).cast("long")
+    rows = rows.withColumn("starts", F.coalesce(starts, F.lit(0)))
+    rows = rows.withColumn("part", F.sum("starts").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = rows.groupBy("source_number", "bucket", "part").agg(
         F.min("start_time").alias("session_start"),
         F.max("start_time").alias("last_call_start"),
         F.count(F.lit(1)).alias("calls"),
         F.sum("answered").cast("long").alias("answered"),
-    ).drop("session")
+    )
+    return merge_sessions(pieces.drop("bucket", "part"), gap_micros)
 
 
 def caller_sessions(tickets: DataFrame) -> DataFrame:

@@ -8,28 +8,9 @@ from pyspark.sql import functions as F
 from switchboard.functions.calls import answered_flag, kept_call
 from switchboard.schemas import TICKET_COLUMNS
 
-# A dimension is broadcast only when it is proven to hold at most this many
-# rows; above it the join is left to the planner (sort-merge, or a runtime
-# broadcast chosen by adaptive execution from measured sizes).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``dim`` only after checking its row count is bounded.
-
-    The check reads at most ``max_rows + 1`` rows of the dimension, never the
-    fact table.
-    """
-    if dim.isStreaming:
-        return dim
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def client_lookup(clients: DataFrame) -> DataFrame:
     """Client id and name as they join tickets: every listing is kept."""
-    return bounded_broadcast(clients.select("client_id", F.col("name").alias("client_name")))
+    return clients.select("client_id", F.col("name").alias("client_name"))
 
 
 def enrich_clients(tickets: DataFrame, clients: DataFrame) -> DataFrame:

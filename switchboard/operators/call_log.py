@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.functions.calls import local_now
+
 ANSWERED_STATE = "contestada"
 UNKNOWN_STATE = "unknown"
 DEFAULT_DAYS = 30
@@ -46,9 +48,14 @@ def daily_totals(calls: DataFrame) -> DataFrame:
     )
 
 
-def daily_report(calls: DataFrame, as_of: dt.datetime, days: int = DEFAULT_DAYS) -> DataFrame:
-    """The last ``days`` days before ``as_of`` (time of day kept), newest date first."""
-    cut = as_of - dt.timedelta(days=days)
+def daily_report(
+    calls: DataFrame, as_of: dt.datetime | None = None, days: int = DEFAULT_DAYS, time_zone: str = "UTC"
+) -> DataFrame:
+    """The last ``days`` days before ``as_of`` (time of day kept), newest date first.
+
+    Without ``as_of`` the current time in the call center's ``time_zone`` is taken.
+    """
+    cut = (as_of or local_now(time_zone)) - dt.timedelta(days=days)
     recent = calls.where(F.col("fecha") >= F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
     return daily_totals(recent).orderBy(F.col("fecha_llamada").desc())
 

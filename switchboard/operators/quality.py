@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.operators.activity import ntz_micros
+from switchboard.functions.calls import ntz_micros
 from switchboard.schemas import DEFAULT_LABEL, LABEL_LENGTH, NO_AGENT, TICKET_COLUMNS, ZERO_ANSWER_TIME
 
 
@@ -71,12 +71,10 @@ def data_quality_profile(tickets: DataFrame) -> DataFrame:
         F.sum(F.when(sentinel, F.col("n")).otherwise(0)).alias("sentinel_count"),
         F.count("value").alias("distinct_count"),
     )
-    return profile.select(
-        "column_name",
-        F.col("rows").cast("long"),
-        F.col("null_count").cast("long"),
-        F.col("sentinel_count").cast("long"),
-        F.col("distinct_count").cast("long"),
+    columns = tickets.sparkSession.createDataFrame([(c,) for c in TICKET_COLUMNS], "column_name string")
+    counts = ("rows", "null_count", "sentinel_count", "distinct_count")
+    return columns.join(profile, "column_name", "left").select(
+        "column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
 
 

@@ -23,19 +23,21 @@ import dataclasses
 import datetime as dt
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchboard.functions.calls import kept_call
+from switchboard.functions.calls import kept_call, local_now, ntz_micros
 from switchboard.operators.base import base_master, kept_calls
-from switchboard.operators.activity import ntz_micros
 from switchboard.operators.refresh import deleted_by_keys, matching_keys_condition
 from switchboard.operators.summary import hourly_summary, legacy_summary
 from switchboard.schemas import COARSE_BUCKETS, FINE_BUCKETS, LEGACY_SUMMARY_SCHEMA, SUMMARY_SCHEMA
-from switchboard.session import run_folder
+from switchboard.session import remove_run_folder, run_folder
 from switchboard.sources.summary_store import (
     date_literal,
     distinct_dates,
+    empty_dates,
+    overwrite_dates,
     publish_dates,
     read_summary,
     stage_rows,
@@ -83,13 +85,20 @@ def duplicate_client_id_count(clients: DataFrame) -> int:
     return clients.groupBy("client_id").count().where(F.col("count") > 1).count()
 
 
-def _metric(obs: Observation, name: str) -> int:
-    """An observed count; 0 when the optimizer removed the observed plan as provably empty."""
+def _observed(obs: Observation) -> dict:
+    """Observed values; none when the optimizer removed the observed plan as provably empty."""
     try:
-        metrics = obs.get
-    except Exception:
-        return 0
-    return int(metrics.get(name) or 0)
+        return obs.get
+    except Py4JJavaError as error:
+        # Spark then has a row without columns, which it can't convert.
+        if "toPyRow" not in str(error):
+            raise
+        return {}
+
+
+def _metric(obs: Observation, name: str) -> int:
+    """An observed count; 0 over no rows."""
+    return int(_observed(obs).get(name) or 0)
 
 
 def full_load(
@@ -97,16 +106,15 @@ def full_load(
     tickets: DataFrame,
     clients: DataFrame,
     target_path: str,
-    staging_path: str | None = None,
 ) -> LoadAudit:
     """Rebuilds the whole summary (fourteen ranges) and replaces the stored table.
 
-    The summary is built into a staging folder first; only then are all its
-    dates published and the dates it no longer has emptied, so a failure
-    while aggregating leaves the stored table as it was. An empty source
-    leaves an empty table. The audit reports rows read after the client
-    join, rows kept after the status filter, summary rows written, and
-    client ids listed more than once.
+    The summary is written once. Spark moves the new dates into place only when
+    all tasks have ended, so a failure while aggregating leaves the stored table
+    as it was; dates without calls are emptied afterwards. An empty source leaves
+    an empty table. The audit reports rows read after the client join, rows kept
+    after the status filter, summary rows written, and client ids listed more
+    than once.
     """
     source_obs = Observation("tickets_read")
     read_obs = Observation("full_load_read")
@@ -117,21 +125,24 @@ def full_load(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(kept_call()).alias("rows_kept"),
     )
-    summary = hourly_summary(kept_calls(base)).observe(write_obs, F.count(F.lit(1)).alias("rows"))
-    staged = stage_rows(summary, staging_path or run_folder(spark, "full_load_staging"), SUMMARY_SCHEMA)
+    summary = hourly_summary(kept_calls(base)).observe(
+        write_obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set("call_date").alias("dates"),
+        F.count_if(F.col("call_date").isNull()).alias("undated"),
+    )
     prior_dates = stored_dates(spark, target_path)
-    # one pass over the staged files gives both the dates to publish and the rows they hold
-    per_date = {r[0]: r[1] for r in staged.groupBy("call_date").count().collect()}
-    staged_dates = list(per_date)
-    affected = list(dict.fromkeys(prior_dates + staged_dates))
-    audit = LoadAudit(job="full_load", target=target_path)
-    audit.emptied_dates = publish_dates(spark, staged, target_path, affected, SUMMARY_SCHEMA, set(staged_dates))
+    overwrite_dates(summary.select(*SUMMARY_SCHEMA.fieldNames()).hint("rebalance", "call_date"), target_path)
+    written = {*(_observed(write_obs).get("dates") or []), *([None] if _metric(write_obs, "undated") else [])}
+    stale = [d for d in prior_dates if d not in written]
+    empty_dates(spark, target_path, stale, SUMMARY_SCHEMA)
+    audit = LoadAudit(job="full_load", target=target_path, emptied_dates=stale)
     audit.ticket_rows = _metric(source_obs, "ticket_rows")
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.rows_kept = _metric(read_obs, "rows_kept")
     audit.summary_rows = _metric(write_obs, "rows")
-    # counted from the staged files that were published, so a stage re-run after a lost executor cannot inflate it
-    audit.rows_written = audit.rows_inserted = sum(per_date.values())
+    # Counted from the table, so a stage that is run again after a lost executor cannot inflate it.
+    audit.rows_written = audit.rows_inserted = read_summary(spark, target_path).count()
     audit.duplicate_client_ids = duplicate_client_id_count(clients)
     audit.extra_join_rows = audit.rows_read - audit.ticket_rows
     return audit
@@ -171,10 +182,13 @@ def _replace(
         observed_prior = affected_prior.observe(delete_obs, F.count_if(removed).alias("deleted"))
         carried = observed_prior.where(~removed).select(*schema.fieldNames())
         merged = carried.unionByName(fresh.select(*schema.fieldNames()))
-    staged = stage_rows(merged, staging_path or run_folder(spark, "staging"), schema)
+    own = None if staging_path else run_folder(spark, "staging")
+    staged = stage_rows(merged, staging_path or own, schema)
     staged_dates = distinct_dates(staged)
     affected = list(dict.fromkeys(affected_dates + staged_dates))
     audit.emptied_dates = publish_dates(spark, staged, target_path, affected, schema, set(staged_dates))
+    if own:
+        remove_run_folder(spark, own)
     if removed is not None:
         audit.rows_deleted = _metric(delete_obs, "deleted")
 
@@ -184,18 +198,23 @@ def incremental_load(
     tickets: DataFrame,
     clients: DataFrame,
     target_path: str,
-    as_of: dt.datetime,
+    as_of: dt.datetime | None = None,
     hours_back: int = DEFAULT_HOURS_BACK,
     staging_path: str | None = None,
+    time_zone: str = "UTC",
 ) -> LoadAudit:
     """Refreshes the summary from ``as_of - hours_back`` floored to the hour.
 
+    Without ``as_of`` the current time in the call center's ``time_zone`` is
+    taken, once.
+
     Every stored row from that hour on is replaced by the summary of tickets
     starting between the threshold and ``as_of``; earlier hours and NULL dates
     are kept. When no ticket starts at or after the threshold the target is
     left untouched.
     Rerunning with the same ``as_of`` gives the same table.
     """
+    as_of = as_of or local_now(time_zone)
     threshold = floor_hour(as_of - dt.timedelta(hours=hours_back))
     audit = LoadAudit(job="incremental_load", target=target_path, threshold=threshold)
     from_threshold = tickets.where(F.col("start_time") >= ntz_literal(threshold))
@@ -238,7 +257,8 @@ def incremental_load_by_keys(
         audit.skipped = True
         return audit
     fresh, read_obs, fresh_obs = _observed_fresh(window, clients, COARSE_BUCKETS, False)
-    staged_fresh = stage_rows(fresh, run_folder(spark, "fresh"), LEGACY_SUMMARY_SCHEMA)
+    scratch = run_folder(spark, "legacy-refresh")
+    staged_fresh = stage_rows(fresh, os.path.join(scratch, "fresh"), LEGACY_SUMMARY_SCHEMA)
     prior = read_summary(spark, target_path, LEGACY_SUMMARY_SCHEMA)
     affected_prior = prior.where(F.col("call_date") >= date_literal(threshold.date()))
     keys = staged_fresh.select(*[F.col(k).alias(f"fresh_{k}") for k in LEGACY_SUMMARY_SCHEMA.fieldNames()[:8]])
@@ -252,10 +272,11 @@ def incremental_load_by_keys(
     merged_prior = observed.where(~F.col("matched")).drop("matched")
     affected_dates = distinct_dates(affected_prior)
     merged = merged_prior.unionByName(staged_fresh)
-    staged = stage_rows(merged, staging_path or run_folder(spark, "staging"), LEGACY_SUMMARY_SCHEMA)
+    staged = stage_rows(merged, staging_path or os.path.join(scratch, "merged"), LEGACY_SUMMARY_SCHEMA)
     staged_dates = distinct_dates(staged)
     affected = list(dict.fromkeys(affected_dates + staged_dates))
     audit.emptied_dates = publish_dates(spark, staged, target_path, affected, LEGACY_SUMMARY_SCHEMA, set(staged_dates))
+    remove_run_folder(spark, scratch)
     audit.rows_deleted = _metric(delete_obs, "deleted")
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.summary_rows = audit.rows_inserted = _metric(fresh_obs, "rows")
@@ -313,28 +334,49 @@ def repair_late_hours(
         .select(F.to_date("start_time").alias("t_date"), F.hour("start_time").alias("t_hour"))
         .distinct()
     )
-    touched = stage_rows_plain(touched, run_folder(spark, "touched_hours"))
+    scratch = run_folder(spark, "touched_hours")
+    touched = stage_rows_plain(touched, scratch)
     audit.touched_hours = touched.count()
     if audit.touched_hours == 0:
+        remove_run_folder(spark, scratch)
         audit.skipped = True
         return audit
+    # Late tickets touch few dates, and never more than the calendar holds; both scans are cut to them.
+    dates = [r[0] for r in touched.select("t_date").distinct().collect()]
     hour_of = F.to_date("start_time").eqNullSafe(F.col("t_date")) & F.hour("start_time").eqNullSafe(F.col("t_hour"))
-    window = tickets.join(touched, hour_of, "left_semi")
+    window = tickets.where(_starts_on(dates)).join(touched, hour_of, "left_semi")
     fresh, read_obs, fresh_obs = _observed_fresh(window, clients, FINE_BUCKETS, True)
     prior = read_summary(spark, target_path, SUMMARY_SCHEMA)
-    touched_dates = touched.select(F.col("t_date").alias("d")).distinct()
-    affected_prior = prior.join(touched_dates, prior["call_date"].eqNullSafe(touched_dates["d"]), "left_semi")
+    affected_prior = prior.where(_one_of_dates("call_date", dates))
     flagged = affected_prior.join(
         touched.select("t_date", "t_hour", F.lit(True).alias("touched")),
         F.col("call_date").eqNullSafe(F.col("t_date")) & F.col("call_hour").eqNullSafe(F.col("t_hour")),
         "left",
     ).select(*SUMMARY_SCHEMA.fieldNames(), F.coalesce("touched", F.lit(False)).alias("touched"))
     _replace(spark, audit, target_path, flagged, F.col("touched"), fresh, SUMMARY_SCHEMA, staging_path)
+    remove_run_folder(spark, scratch)
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.summary_rows = audit.rows_inserted = _metric(fresh_obs, "rows")
     return audit
 
 
+def _one_of_dates(column: str, dates: list[dt.date | None]) -> F.Column:
+    known = F.col(column).isin([date_literal(d) for d in dates if d is not None])
+    return known | F.col(column).isNull() if None in dates else known
+
+
+def _starts_on(dates: list[dt.date | None]) -> F.Column:
+    """Tickets that start on one of the dates, as ranges of start_time that reach the scan."""
+    chosen = F.col("start_time").isNull() if None in dates else F.lit(False)
+    days = sorted(d for d in dates if d is not None)
+    firsts = [d for d in days if d - dt.timedelta(days=1) not in days]
+    lasts = [d for d in days if d + dt.timedelta(days=1) not in days]
+    for first, last in zip(firsts, lasts):
+        start, end = (dt.datetime.combine(d, dt.time()) for d in (first, last + dt.timedelta(days=1)))
+        chosen = chosen | ((F.col("start_time") >= ntz_literal(start)) & (F.col("start_time") < ntz_literal(end)))
+    return chosen
+
+
 def stage_rows_plain(rows: DataFrame, path: str) -> DataFrame:
     """Writes a small helper result once and reads it back (cuts its lineage)."""
     rows.write.mode("overwrite").parquet(path)

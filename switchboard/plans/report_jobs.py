@@ -218,6 +218,11 @@ def label_truncation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Call-log reports.
 
 
+def daily_report_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report as of the moment it runs."""
+    return call_log.daily_report(read_call_log(spark, tables_dir))
+
+
 def daily_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DAILY_REPORT_AS_OF) -> DataFrame:
     return call_log.daily_report(read_call_log(spark, tables_dir), as_of)
 

@@ -53,6 +53,12 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Removes a folder that this run got from ``run_folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run's outputs."""
     return os.path.join(shared_folder(spark), "switchboard", f"{purpose}-{uuid.uuid4().hex[:12]}")

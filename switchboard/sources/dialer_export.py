@@ -27,16 +27,17 @@ from switchboard.schemas import NO_AGENT, TICKET_COLUMNS, TICKET_FIELDS
 HEADER_FIRST_FIELD = "ticket_id"
 FIELD_SEPARATOR = "\t"
 BYTE_ORDER_MARK = "\ufeff"
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 EXPORT_COLUMNS = TICKET_COLUMNS + ["file_name", "line_number"]
 QUARANTINE_COLUMNS = ["file_name", "line_number", "line", "reason"]
 
 
 def clean_line(line: str = "line") -> Column:
     """The line without one trailing carriage return and a leading byte-order mark."""
-    no_cr = F.regexp_replace(F.col(line), "\r$", "")
+    text = F.col(line)
+    no_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return F.regexp_replace(no_cr, f"^{BYTE_ORDER_MARK}", "")
 
 

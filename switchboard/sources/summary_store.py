@@ -65,6 +65,23 @@ def _partition_folder(path: str, day: dt.date | None) -> str:
     return os.path.join(path, f"{PARTITION_COLUMN}={value}")
 
 
+def overwrite_dates(rows: DataFrame, target_path: str) -> None:
+    """Replaces the call_date partitions that ``rows`` hold, once all of them are written."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(target_path)
+    )
+
+
+def empty_dates(spark: SparkSession, target_path: str, dates: list[dt.date | None], schema: T.StructType) -> None:
+    data_schema = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN])
+    empty = spark.createDataFrame([], data_schema)
+    for day in dates:
+        empty.write.mode("overwrite").parquet(_partition_folder(target_path, day))
+
+
 def publish_dates(
     spark: SparkSession,
     staged: DataFrame,
@@ -80,20 +97,11 @@ def publish_dates(
     ``staged_dates`` may pass the staged rows' dates when the caller knows them.
     """
     # staged files already hold one date each, so publishing needs no shuffle
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(target_path)
-    )
+    overwrite_dates(staged, target_path)
     if staged_dates is None:
         staged_dates = set(distinct_dates(staged))
     emptied = [d for d in affected_dates if d not in staged_dates]
-    if emptied:
-        data_schema = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN])
-        empty = spark.createDataFrame([], data_schema)
-        for day in emptied:
-            empty.write.mode("overwrite").parquet(_partition_folder(target_path, day))
+    empty_dates(spark, target_path, emptied, schema)
     return emptied
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from switchboard.functions.calls import ratio
-from switchboard.operators.activity import sessions_from_calls, with_agent
+from switchboard.functions.calls import event_time, from_event_time, ratio
+from switchboard.operators.activity import merge_sessions, sessions_from_calls, with_agent
 from switchboard.operators.base import flag_calls, kept_flagged
 from switchboard.operators.call_log import ANSWERED_STATE, truncated_mean
 from switchboard.schemas import TICKETS_SCHEMA
@@ -27,14 +27,10 @@ EVENT_TIME = "event_time"
 
 
 def _event_time(df: DataFrame, column: str, lateness: str | None) -> DataFrame:
-    timed = df.where(F.col(column).isNotNull()).withColumn(EVENT_TIME, F.col(column).cast("timestamp"))
+    timed = df.where(F.col(column).isNotNull()).withColumn(EVENT_TIME, event_time(column))
     return timed.withWatermark(EVENT_TIME, lateness) if lateness else timed
 
 
-def _ntz(column: str) -> F.Column:
-    return F.col(column).cast("timestamp_ntz")
-
-
 def run_changelog(
     stream: DataFrame,
     path: str,
@@ -82,7 +78,7 @@ def sliding_volume_stream(tickets: DataFrame, length: str = "60 minutes", slide:
         F.count(F.lit(1)).alias("calls"), F.sum("unanswered").cast("long").alias("unanswered")
     )
     return grouped.select(
-        "campaign_id", _ntz("w.start").alias("window_start"), _ntz("w.end").alias("window_end"), "calls", "unanswered"
+        "campaign_id", from_event_time("w.start").alias("window_start"), from_event_time("w.end").alias("window_end"), "calls", "unanswered"
     )
 
 
@@ -96,7 +92,7 @@ def abandon_window_stream(tickets: DataFrame, length: str = "15 minutes", latene
     grouped = kept.groupBy("campaign_id", F.window(EVENT_TIME, length).alias("w")).agg(
         F.count(F.lit(1)).alias("calls"), F.sum("unanswered").cast("long").alias("unanswered")
     )
-    return grouped.select("campaign_id", _ntz("w.start").alias("window_start"), "calls", "unanswered")
+    return grouped.select("campaign_id", from_event_time("w.start").alias("window_start"), "calls", "unanswered")
 
 
 def abandon_alerts(windows: DataFrame, min_calls: int = 20, max_share: float = 0.30) -> DataFrame:
@@ -123,31 +119,27 @@ def agent_daily_board_stream(tickets: DataFrame) -> DataFrame:
 
 # Caller contact sessions.
 
+SESSION_COLUMNS = "source_number string, session_start timestamp_ntz, last_call_start timestamp_ntz, calls bigint, answered bigint"
+
+
 class SessionRefresh:
-    """foreachBatch writer: logs new distinct calls, then re-sessionizes the numbers they touch.
+    """foreachBatch writer: merges a batch's calls into the sessions of the numbers they touch.
 
-    Calls are logged under the batch id and the touched numbers' complete
-    session lists are written under the same id, so a replayed batch rewrites
-    the same folders. The current view takes, per number, the sessions of the
-    newest batch that touched it.
+    The touched numbers' complete session lists are written under the batch id,
+    so a replayed batch rewrites the same folder. Earlier calls are not read
+    again: more calls only join sessions. The current view takes, per number,
+    the sessions of the newest batch that touched it.
     """
 
-    def __init__(self, calls_path: str, sessions_path: str):
-        self.calls_path = calls_path
+    def __init__(self, sessions_path: str):
         self.sessions_path = sessions_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.calls_path)
-        )
-        touched = batch.select("source_number").distinct()
-        calls = spark.read.parquet(self.calls_path).join(touched, "source_number", "left_semi")
-        sessions = sessions_from_calls(calls).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        fresh = sessions_from_calls(batch)
+        stored = current_sessions(spark, self.sessions_path, before=batch_id)
+        known = stored.join(batch.select("source_number").distinct(), "source_number", "left_semi")
+        sessions = merge_sessions(fresh.unionByName(known)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
             sessions.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -163,22 +155,23 @@ def caller_calls_stream(tickets: DataFrame) -> DataFrame:
 
 
 def start_caller_sessions(
-    tickets: DataFrame, calls_path: str, sessions_path: str, checkpoint: str, available_now: bool = True
+    tickets: DataFrame, sessions_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     writer = caller_calls_stream(tickets).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(SessionRefresh(calls_path, sessions_path))
+    writer = writer.foreachBatch(SessionRefresh(sessions_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
 
 
-def current_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
-    columns = ["source_number", "session_start", "last_call_start", "calls", "answered"]
+def current_sessions(spark: SparkSession, sessions_path: str, before: int | None = None) -> DataFrame:
+    """The sessions of every number, as of the newest batch or of the last one before batch ``before``."""
     if not path_exists(spark, sessions_path):
-        return spark.createDataFrame([], "source_number string, session_start timestamp_ntz, "
-                                     "last_call_start timestamp_ntz, calls bigint, answered bigint")
-    log = spark.read.parquet(sessions_path)
+        return spark.createDataFrame([], SESSION_COLUMNS)
+    log = spark.read.schema(f"{SESSION_COLUMNS}, batch_id bigint").parquet(sessions_path)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     newest = log.groupBy("source_number").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["source_number", "batch_id"]).select(*columns)
+    return log.join(newest, ["source_number", "batch_id"]).drop("batch_id")
 
 
 # Ticket deduplication.
@@ -191,7 +184,7 @@ def dedup_tickets_stream(tickets: DataFrame, horizon: str | None = None) -> Data
     remembered for that long after their arrival time (create_date).
     """
     if horizon:
-        timed = tickets.withColumn(EVENT_TIME, F.col("create_date").cast("timestamp")).withWatermark(EVENT_TIME, horizon)
+        timed = tickets.withColumn(EVENT_TIME, event_time("create_date")).withWatermark(EVENT_TIME, horizon)
         return timed.dropDuplicatesWithinWatermark(["ticket_id"]).select(*TICKETS_SCHEMA.fieldNames())
     return tickets.dropDuplicates(["ticket_id"])
 
@@ -242,9 +235,9 @@ def start_export_ingest(
 
 
 def read_ingested(spark: SparkSession, tickets_path: str) -> DataFrame:
+    schema = T.StructType(
+        [*TICKETS_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType())]
+    )
     if not path_exists(spark, tickets_path):
-        schema = T.StructType(
-            [*TICKETS_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType())]
-        )
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(tickets_path).select(*dialer_export.EXPORT_COLUMNS)
+    return spark.read.schema(schema).parquet(tickets_path).select(*dialer_export.EXPORT_COLUMNS)

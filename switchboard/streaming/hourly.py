@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from switchboard.functions.calls import event_time, from_event_time
 from switchboard.operators.base import base_master, kept_calls
 from switchboard.operators.summary import DIMENSION_KEYS, finish_summary, summary_inputs, summary_measures
 from switchboard.schemas import FINE_BUCKETS, GRAIN_KEYS, SUMMARY_SCHEMA
@@ -32,12 +33,12 @@ LATE_HORIZON = dt.timedelta(hours=2)
 
 
 def _windowed_summary(rows: DataFrame, lateness: str | None, extra_keys: list[str] | None = None) -> DataFrame:
-    timed = rows.where(F.col("start_time").isNotNull()).withColumn(EVENT_TIME, F.col("start_time").cast("timestamp"))
+    timed = rows.where(F.col("start_time").isNotNull()).withColumn(EVENT_TIME, event_time("start_time"))
     if lateness:
         timed = timed.withWatermark(EVENT_TIME, lateness)
     keys = [F.window(EVENT_TIME, "1 hour").alias("w"), *DIMENSION_KEYS, *(extra_keys or [])]
     grouped = timed.groupBy(*keys).agg(*summary_measures(FINE_BUCKETS))
-    start = F.col("w.start").cast("timestamp_ntz")
+    start = from_event_time("w.start")
     with_hour = grouped.withColumn("call_date", F.to_date(start)).withColumn("call_hour", F.hour(start))
     return with_hour
 

@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from switchboard.operators.refresh import null_safe_keys_condition
 from switchboard.schemas import GRAIN_KEYS, SUMMARY_SCHEMA
@@ -89,7 +90,7 @@ class ChangelogTable:
         )
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             spark = batch.sparkSession
-            current = self._versions(spark, up_to=batch_id)
+            current = self._versions(spark, batch.schema, up_to=batch_id)
             current.write.mode("overwrite").parquet(os.path.join(self.snapshot_root, f"{BATCH_COLUMN}={batch_id}"))
 
     def _snapshot_ids(self, spark: SparkSession, up_to: int | None = None) -> list[int]:
@@ -106,15 +107,16 @@ class ChangelogTable:
                     ids.append(int(name.split("=", 1)[1]))
         return sorted(i for i in ids if up_to is None or i < up_to)
 
-    def _versions(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+    def _versions(self, spark: SparkSession, schema: T.StructType, up_to: int | None = None) -> DataFrame:
         """Newest version of each key, from the newest snapshot and the batches after it."""
-        log = spark.read.parquet(self.log_path)
+        stored = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        log = spark.read.schema(stored).parquet(self.log_path)
         if up_to is not None:
             log = log.where(F.col(BATCH_COLUMN) <= up_to)
         snapshots = self._snapshot_ids(spark, up_to)
         if snapshots:
             last = snapshots[-1]
-            base = spark.read.parquet(os.path.join(self.snapshot_root, f"{BATCH_COLUMN}={last}"))
+            base = spark.read.schema(stored).parquet(os.path.join(self.snapshot_root, f"{BATCH_COLUMN}={last}"))
             log = base.unionByName(log.where(F.col(BATCH_COLUMN) > last).select(*base.columns))
         newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
         ranked = log.withColumn("version_rank", F.row_number().over(newest))
@@ -124,4 +126,4 @@ class ChangelogTable:
         """The newest version of each key (NULL keys are values)."""
         if not path_exists(spark, self.log_path):
             return spark.createDataFrame([], schema)
-        return self._versions(spark).select(*schema.fieldNames())
+        return self._versions(spark, schema).select(*schema.fieldNames())
