@@ -1,8 +1,7 @@
 """The hourly call-metrics summary kept current from the ticket stream.
 
-The stream is joined to the static client table (broadcast after a size
-check), filtered and flagged exactly as the batch loads, and aggregated in
-one-hour tumbling windows of start_time aligned to the hour. The aggregate
+The stream is joined to the static client table, filtered and flagged
+exactly as the batch loads, and aggregated in one-hour tumbling windows of start_time aligned to the hour. The aggregate
 runs in update mode, so every trigger emits only the groups that changed;
 the result does not depend on how the stream is cut into batches.
 
