@@ -124,22 +124,28 @@ def _audit(links: DataFrame, units: DataFrame) -> float:
 
 
 def _count_links(members: DataFrame, units: DataFrame) -> DataFrame:
-    """``(vec_id, n_links)`` within each connected group, compared in pairs of blocks of its members."""
+    """``(vec_id, n_links)`` within each connected group, compared in pairs of blocks of its members.
+
+    Each member counts as often as it has ``copies``, its own left out.
+    """
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
         left, right = part[part["at"] == part["i"]], part[part["at"] == part["j"]]
         near = as_matrix(left["unit"]) @ as_matrix(right["unit"]).T >= THRESHOLD
         near &= left["vec_id"].to_numpy()[:, None] != right["vec_id"].to_numpy()
+        links = near @ right["copies"].to_numpy()
         if part["i"].iat[0] == part["j"].iat[0]:
-            return pd.DataFrame({"vec_id": left["vec_id"], "n_links": near.sum(axis=1)})
+            return pd.DataFrame({"vec_id": left["vec_id"], "n_links": links})
         ids = np.r_[left["vec_id"], right["vec_id"]]
-        return pd.DataFrame({"vec_id": ids, "n_links": np.r_[near.sum(axis=1), near.sum(axis=0)]})
+        return pd.DataFrame({"vec_id": ids, "n_links": np.r_[links, left["copies"].to_numpy() @ near]})
 
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(sizes, "component").withColumn("at", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     others = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = others.withColumns({"i": F.least("at", "other"), "j": F.greatest("at", "other")})
-    full = pairs.join(units.select("vec_id", "unit"), "vec_id").select("component", "i", "j", "at", "vec_id", "unit")
+    full = pairs.join(units.select("vec_id", "copies", "unit"), "vec_id").select(
+        "component", "i", "j", "at", "vec_id", "copies", "unit"
+    )
     counted = full.groupBy("component", "i", "j").applyInPandas(count, "vec_id long, n_links long")
     return counted.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
@@ -150,6 +156,7 @@ def near_equal_vectors(vectors: DataFrame) -> DataFrame:
     ``n_links`` counts the vectors linked directly, ``component_id`` is the
     smallest id reachable by links, and ``kept`` marks the rows that carry it.
 
+    Equal vectors collapse first, so any number of copies costs one comparison.
     A graph of each vector's nearest neighbours is refined until it changes no
     more links and an audit against all rows finds nearly all. Neighbour lists
     that are full of links may hide more, so links are then counted between all
@@ -171,8 +178,14 @@ def near_equal_vectors(vectors: DataFrame) -> DataFrame:
     with Workspace(spark, "vector-dedup") as work:
         chosen = usable(vectors).where("label IS NOT NULL").dropDuplicates(["vec_id"])
         group = F.xxhash64("label", F.size("embedding")).alias("group_id")
+        scaled = chosen.select("vec_id", group, "embedding").mapInPandas(scale, "vec_id long, group_id long, unit array<double>")
+        # Two differently seeded hashes stand for the vector.
+        same = ["group_id", "h1", "h2"]
+        rows = work.stage(scaled.withColumns({"h1": F.xxhash64("unit"), "h2": F.xxhash64(F.lit(1), "unit")}))
         units = work.stage(
-            chosen.select("vec_id", group, "embedding").mapInPandas(scale, "vec_id long, group_id long, unit array<double>")
+            rows.groupBy(*same).agg(
+                F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.any_value("unit").alias("unit")
+            )
         )
         graph = work.stage(_first_graph(units, partitions))
         near = F.col("score") >= THRESHOLD
@@ -186,7 +199,13 @@ def near_equal_vectors(vectors: DataFrame) -> DataFrame:
             graph = refined
         edges = graph.where(near).select(F.col("x").alias("a"), F.col("y").alias("b"))
         members = work.stage(connected_components(edges, work).withColumnRenamed("id", "vec_id"))
-        counted = members.join(_count_links(members, units), "vec_id").checkpoint()
+        linked = members.join(_count_links(members, units), "vec_id")
+        groups = units.drop("unit").join(linked, "vec_id", "left").select(
+            *same,
+            F.coalesce("component", "vec_id").alias("component"),
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        )
+        counted = rows.select("vec_id", *same).join(groups, same).drop(*same).checkpoint()
     component = F.coalesce("component", "vec_id")
     every = vectors.where("vec_id IS NOT NULL").select("vec_id").distinct()
     return every.join(counted, "vec_id", "left").select(
