@@ -11,9 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchboard.operators import activity, call_log, quality, reports
+from switchboard.operators import activity, call_log, capacity, quality, reports
 from switchboard.operators.summary import summarize_tickets
-from switchboard.sources.tables import read_call_log, read_clients, read_tickets
+from switchboard.sources.tables import read_agent_sessions, read_call_log, read_clients, read_tickets
 
 DAILY_REPORT_AS_OF = dt.datetime(2026, 12, 31, 12, 0, 0)
 
@@ -215,6 +215,29 @@ def label_truncation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.label_truncation_report(read_tickets(spark, tables_dir))
 
 
+# Capacity reports.
+
+
+def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.peak_concurrent_calls(read_tickets(spark, tables_dir))
+
+
+def caller_patience_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.caller_patience_curve(read_tickets(spark, tables_dir))
+
+
+def outbound_attempt_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.outbound_attempt_yield(read_tickets(spark, tables_dir))
+
+
+def agent_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.agent_occupancy(read_agent_sessions(spark, tables_dir), read_tickets(spark, tables_dir))
+
+
+def agent_shrinkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.agent_shrinkage(read_agent_sessions(spark, tables_dir))
+
+
 # Call-log reports.
 
 

@@ -60,6 +60,15 @@ CALL_LOG_SCHEMA = T.StructType(
     ]
 )
 
+AGENT_SESSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.LongType(), True),
+        T.StructField("agent_id", T.StringType(), True),
+        T.StructField("login_time", T.TimestampNTZType(), True),
+        T.StructField("logout_time", T.TimestampNTZType(), True),
+        T.StructField("logout_reason", T.StringType(), True),
+    ]
+)
 EXPORT_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),

@@ -11,18 +11,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchboard.schemas import CALL_LOG_SCHEMA, CLIENTS_SCHEMA, EXPORT_LINES_SCHEMA, TICKETS_SCHEMA
+from switchboard.schemas import AGENT_SESSIONS_SCHEMA, CALL_LOG_SCHEMA, CLIENTS_SCHEMA, EXPORT_LINES_SCHEMA, TICKETS_SCHEMA
 
 TICKETS = "call_tickets"
 CLIENTS = "client_accounts"
 CALL_LOG = "llamadas"
 EXPORT_LINES = "dialer_export_lines"
+AGENT_SESSIONS = "agent_sessions"
 
 SCHEMAS = {
     TICKETS: TICKETS_SCHEMA,
     CLIENTS: CLIENTS_SCHEMA,
     CALL_LOG: CALL_LOG_SCHEMA,
     EXPORT_LINES: EXPORT_LINES_SCHEMA,
+    AGENT_SESSIONS: AGENT_SESSIONS_SCHEMA,
 }
 
 
@@ -51,6 +53,11 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EXPORT_LINES)
 
 
+def read_agent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents' login sessions; a session delivered twice counts once."""
+    return read_table(spark, folder, AGENT_SESSIONS).distinct()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The table's Parquet files read as a file stream, where they lie.
 
