@@ -57,9 +57,12 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
         )
         low = work.stage(large.groupBy("u").agg(F.min("v").alias("m")))
         linked = large.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        after = work.stage(linked.unionByName(low.withColumnRenamed("m", "v")).distinct())
-        same = after.count() == stars.count() and after.join(stars, ["u", "v"], "left_anti").isEmpty()
-        stars = after
-        if same:
+        stars = work.stage(linked.unionByName(low.withColumnRenamed("m", "v")).distinct())
+        # Done when every id points to one root and no root points on.
+        ends = stars.select(F.col("u").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+            stars.select(F.col("v").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+        )
+        ends = ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+        if ends.where("out + into > 1").isEmpty():
             roots = stars.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
             return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)
