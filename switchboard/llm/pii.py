@@ -93,11 +93,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
         finds[f"loose_{kind}"] = F.when(test, _matches(F.col("text"), pattern, kind, False))
     nothing = F.array().cast("array<struct<kind:int,strict:boolean,i:int,before:string,value:string>>")
     every = F.concat(*[F.coalesce(find, nothing) for find in finds.values()])
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode_outer(every).alias("m")).select(
-        "doc_id", "text_hash", "m.*"
-    )
+    rows = docs.select("row_id", "doc_id", F.explode_outer(every).alias("m")).select("row_id", "doc_id", "m.*")
     # The last part of a split has no match; it ends up here as a null value.
-    before = Window.partitionBy("doc_id", "text_hash", "kind", "strict").orderBy("i")
+    before = Window.partitionBy("row_id", "kind", "strict").orderBy("i")
     end = F.sum(F.length("before") + F.length("value")).over(before)
     after = F.lead("before").over(before)
     digits = F.regexp_replace("value", "[^0-9]", "")
@@ -176,19 +174,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     trained on these documents accepts. Offsets count code points; the end is
     exclusive.
 
-    A null text is empty and has no spans. Rows with equal ``doc_id`` and text
-    give one result row. Other columns are ignored.
+    A null text is empty and has no spans. Every row gives one result row, also
+    when it repeats another or has no ``doc_id``. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     with Workspace(docs.sparkSession, "pii") as work:
         candidates = work.stage(_candidates(texts))
         accepted = span_classifier(candidates, work)
         # An accepted find gives way to the strict spans that it overlaps.
-        text = Window.partitionBy("doc_id", "text_hash")
+        text = Window.partitionBy("row_id")
         end_before = F.max(F.when(F.col("format"), F.col("end"))).over(text.orderBy("start", F.desc("format")))
         start_after = F.min(F.when(F.col("format"), F.col("start"))).over(text.orderBy(F.desc("start"), F.desc("format")))
         overlaps = F.coalesce(end_before > F.col("start"), F.lit(False)) | F.coalesce(start_after < F.col("end"), F.lit(False))
         span = F.struct("kind", "start", "end", F.col("format").alias("strict"))
         chosen = F.when(F.col("format") | (accepted & F.col("plausible") & ~overlaps), span)
         candidates = candidates.withColumn("chosen", chosen)
-        return candidates.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list("chosen")).alias("spans")).drop("text_hash").checkpoint()
+        return candidates.groupBy("row_id", "doc_id").agg(F.array_sort(F.collect_list("chosen")).alias("spans")).drop("row_id").checkpoint()
