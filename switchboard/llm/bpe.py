@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -157,15 +157,17 @@ def split_long_texts(long_docs: DataFrame, window: int = WINDOW, overlap: int =
     return pieces.unionByName(unbroken)
 
 
-def encode(docs: DataFrame, ranks_path: str, window: int = WINDOW, overlap: int = OVERLAP) -> DataFrame:
-    """``(doc_id, ids)``: the token ids of each whole text, without special tokens.
+def encode(
+    docs: DataFrame, ranks_path: str, window: int = WINDOW, overlap: int = OVERLAP, carry: Sequence[str] = ()
+) -> DataFrame:
+    """``doc_id``, the ``carry`` columns and ``ids``: the token ids of each whole text, without special tokens.
 
     Texts of up to ``window`` code points are encoded where they lie. Longer
     ones are cut by ``split_long_texts``, encoded in parallel and joined again.
     A null text counts as empty and has no ids. Repeated rows give one row each.
-    Other input columns are ignored.
+    Other input columns are ignored. Rows come in no particular order.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", *carry, F.coalesce("text", F.lit("")).alias("text"))
     short = encode_pieces(texts.where(F.length("text") <= window), ranks_path)
     # Equal rows share a row id, so they are cut once and then joined to each copy.
     row_id = F.concat_ws("-", F.col("doc_id").cast("string"), F.sha2("text", 256))
@@ -177,5 +179,5 @@ def encode(docs: DataFrame, ranks_path: str, window: int = WINDOW, overlap: int
     joined = encode_pieces(pieces, ranks_path).groupBy("row_id").agg(
         F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids")
     )
-    copies = long_texts.select("row_id", "doc_id")
-    return short.unionByName(joined.join(copies, "row_id").select("doc_id", "ids"))
+    copies = long_texts.select("row_id", "doc_id", *carry)
+    return short.unionByName(joined.join(copies, "row_id").select("doc_id", *carry, "ids"))
