@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -14,33 +15,32 @@ from switchboard.llm.workspace import Workspace, connected_components
 
 THRESHOLD = 0.98
 NEIGHBOURS = 8
-#: Random orderings that the first graph is drawn from, and the hyperplanes behind each.
+#: Random orderings that a graph is drawn from, and the hyperplanes behind each.
 ORDERINGS = 10
 PLANES = 24
-#: Vectors whose true neighbours are computed to audit the graph, and the recall to reach.
-AUDITED = 256
-RECALL = 0.99
+#: Vectors whose true links are computed to audit the result.
+AUDITED = 2_048
 #: Members of a neighbourhood, or of a block of a group, that are compared at once.
 JOINED = 32
 BLOCK = 1_000
-PAIR = "x long, y long, score double"
+PAIR = "x long, y long, score double, own boolean"
 
 
 def _best(pairs: DataFrame) -> DataFrame:
-    """Each vector's ``NEIGHBOURS`` nearest."""
-    order = Window.partitionBy("x").orderBy(F.desc("score"), "y")
-    unique = pairs.groupBy("x", "y").agg(F.max("score").alias("score"))
+    """Each vector's ``NEIGHBOURS`` nearest in its own component, and as many in others."""
+    order = Window.partitionBy("x", "own").orderBy(F.desc("score"), "y")
+    unique = pairs.groupBy("x", "y", "own").agg(F.max("score").alias("score"))
     return unique.withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
-def _first_graph(units: DataFrame, partitions: int) -> DataFrame:
-    """Neighbours in orderings by random hyperplane signs, in which similar vectors lie close together."""
+def _drawn_pairs(units: DataFrame, partitions: int, seed: int) -> DataFrame:
+    """Neighbours from different components in orderings by random hyperplane signs, which keep similar vectors close."""
 
     def signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             matrix = as_matrix(batch["unit"])
             bits = np.int64(1) << np.arange(PLANES, dtype=np.int64)
-            rng = np.random.default_rng(11)
+            rng = np.random.default_rng(seed)
             for ordering in range(ORDERINGS):
                 planes = rng.standard_normal((matrix.shape[1], PLANES)) if len(matrix) else np.empty((0, PLANES))
                 yield batch.assign(ordering=ordering, code=(matrix @ planes > 0) @ bits if len(matrix) else [])
@@ -51,21 +51,30 @@ def _first_graph(units: DataFrame, partitions: int) -> DataFrame:
             rows = batch if carried is None else pd.concat([carried, batch])
             carried = rows.tail(NEIGHBOURS)
             ids, matrix = rows["vec_id"].to_numpy(), as_matrix(rows["unit"])
-            place = rows[["ordering", "group_id"]].to_numpy()
+            place, component = rows[["ordering", "group_id"]].to_numpy(), rows["component"].to_numpy()
             found = []
             for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-                same = (place[step:] == place[:-step]).all(axis=1) & (ids[step:] != ids[:-step])
+                same = (place[step:] == place[:-step]).all(axis=1) & (component[step:] != component[:-step])
                 score = (matrix[step:][same] * matrix[:-step][same]).sum(axis=1)
-                found.append(pd.DataFrame({"x": ids[:-step][same], "y": ids[step:][same], "score": score}))
+                found.append(pd.DataFrame({"x": ids[:-step][same], "y": ids[step:][same], "score": score, "own": False}))
             if found:
                 near = pd.concat(found).sort_values("score", ascending=False)
                 yield pd.concat([near.groupby("x").head(2), near.groupby("y").head(2)]).drop_duplicates()
 
-    kinds = "vec_id long, group_id long, unit array<double>"
-    spread = units.select("vec_id", "group_id", "unit").mapInPandas(signs, f"{kinds}, ordering int, code long")
-    ordered = spread.repartitionByRange(partitions, "ordering", "group_id", "code", "vec_id")
-    pairs = ordered.sortWithinPartitions("ordering", "group_id", "code", "vec_id").mapInPandas(adjacent, PAIR)
-    return _best(pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y"), "score")))
+    kinds = "vec_id long, group_id long, component long, unit array<double>"
+    spread = units.select("vec_id", "group_id", "component", "unit").mapInPandas(signs, f"{kinds}, ordering int, code long")
+    # Vectors with equal signs are shuffled, so that components mix.
+    order = ["ordering", "group_id", "code", F.xxhash64("ordering", "vec_id", F.lit(seed))]
+    ordered = spread.repartitionByRange(partitions, *order)
+    pairs = ordered.sortWithinPartitions(*order).mapInPandas(adjacent, PAIR)
+    return pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y"), "score", "own"))
+
+
+def _marked(graph: DataFrame, units: DataFrame) -> DataFrame:
+    """The graph with ``own`` brought up to date with the components."""
+    of = lambda end: units.select(F.col("vec_id").alias(end), F.col("component").alias(f"{end}_component"))
+    own = F.col("x_component") == F.col("y_component")
+    return graph.join(of("x"), "x").join(of("y"), "y").select("x", "y", "score", own.alias("own"))
 
 
 def _refined(graph: DataFrame, units: DataFrame) -> DataFrame:
@@ -74,38 +83,42 @@ def _refined(graph: DataFrame, units: DataFrame) -> DataFrame:
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for ids, flat in zip(batch["ids"], batch["flat"]):
+            for ids, components, flat in zip(batch["ids"], batch["components"], batch["flat"]):
                 matrix = flat.reshape(len(ids), -1)
                 scores = matrix @ matrix.T
                 np.fill_diagonal(scores, -2)
-                best = np.argsort(-scores, axis=1)[:, :3]
-                rows = np.repeat(np.arange(len(ids)), best.shape[1])
-                found.append((ids[rows], ids[best.ravel()], scores[rows, best.ravel()]))
+                same = components[:, None] == components
+                for own in (True, False):
+                    chosen = np.where(same == own, scores, -2)
+                    best = np.argsort(-chosen, axis=1)[:, :3]
+                    rows = np.repeat(np.arange(len(ids)), best.shape[1])
+                    score = chosen[rows, best.ravel()]
+                    real = score > -2
+                    found.append((ids[rows][real], ids[best.ravel()][real], score[real], np.full(real.sum(), own)))
             if found:
-                x, y, score = (np.concatenate(column) for column in zip(*found))
-                yield pd.DataFrame({"x": x, "y": y, "score": score})[x != y]
+                yield pd.DataFrame(dict(zip(("x", "y", "score", "own"), map(np.concatenate, zip(*found)))))
 
-    around = graph.select(F.col("y").alias("z"), "x", "score").unionByName(
-        graph.select(F.col("x").alias("z"), F.col("y").alias("x"), "score")
+    around = graph.select(F.col("y").alias("z"), "x", "score", "own").unionByName(
+        graph.select(F.col("x").alias("z"), F.col("y").alias("x"), "score", "own")
     )
-    itself = graph.select(F.col("x").alias("z"), "x", F.lit(2.0).alias("score"))
-    around = around.unionByName(itself).groupBy("z", "x").agg(F.max("score").alias("score"))
-    # A vector near to very many others has its neighbourhood joined in parts.
-    order = Window.partitionBy("z").orderBy(F.desc("score"), "x")
+    itself = graph.select(F.col("x").alias("z"), "x", F.lit(2.0).alias("score"), F.lit(True).alias("own"))
+    around = around.unionByName(itself).groupBy("z", "x", "own").agg(F.max("score").alias("score"))
+    # A vector near to very many others has its neighbourhood joined in parts, each with both kinds of neighbours.
+    order = Window.partitionBy("z", "own").orderBy(F.desc("score"), "x")
     parts = around.withColumn("part", F.floor((F.row_number().over(order) - 1) / JOINED))
-    members = F.collect_list(F.struct("x", "unit"))
-    groups = parts.join(units.select(F.col("vec_id").alias("x"), "unit"), "x").groupBy("z", "part").agg(members.alias("m"))
-    flat = groups.select(F.col("m.x").alias("ids"), F.flatten("m.unit").alias("flat"))
+    members = F.collect_list(F.struct("x", "component", "unit"))
+    groups = parts.join(units.select(F.col("vec_id").alias("x"), "component", "unit"), "x").groupBy("z", "part").agg(members.alias("m"))
+    flat = groups.select(F.col("m.x").alias("ids"), F.col("m.component").alias("components"), F.flatten("m.unit").alias("flat"))
     return _best(graph.unionByName(flat.mapInPandas(join, PAIR)))
 
 
-def _audit(links: DataFrame, units: DataFrame) -> float:
-    """Share of the audited vectors with a true link that have one in the graph.
+def _audit(units: DataFrame) -> DataFrame:
+    """``(x, y)``: links of the audited vectors to other components than their own.
 
     The audited vectors, a fixed number, are compared with all rows.
     """
     sample = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toPandas()
-    ids, groups = sample["vec_id"].to_numpy(), sample["group_id"].to_numpy()
+    ids, groups, components = (sample[c].to_numpy() for c in ("vec_id", "group_id", "component"))
     audited = list(sample["unit"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,13 +127,11 @@ def _audit(links: DataFrame, units: DataFrame) -> float:
                 at = np.flatnonzero(groups == group)
                 if len(at):
                     scores = np.stack([audited[i] for i in at]) @ as_matrix(rows["unit"]).T
-                    near = (scores >= THRESHOLD) & (ids[at][:, None] != rows["vec_id"].to_numpy())
-                    yield pd.DataFrame({"x": ids[at][near.any(axis=1)]})
+                    apart = components[at][:, None] != rows["component"].to_numpy()
+                    one, other = np.nonzero((scores >= THRESHOLD) & apart)
+                    yield pd.DataFrame({"x": ids[at][one], "y": rows["vec_id"].to_numpy()[other]})
 
-    true = units.select("vec_id", "group_id", "unit").mapInPandas(compare, "x long").distinct()
-    linked = links.select("x").distinct().withColumn("found", F.lit(1))
-    n, found = true.join(linked, "x", "left").agg(F.count("*"), F.count("found")).first()
-    return found / n if n else 1.0
+    return units.select("vec_id", "group_id", "component", "unit").mapInPandas(compare, "x long, y long")
 
 
 def _count_links(members: DataFrame, units: DataFrame) -> DataFrame:
@@ -157,9 +168,11 @@ def near_equal_vectors(vectors: DataFrame) -> DataFrame:
     smallest id reachable by links, and ``kept`` marks the rows that carry it.
 
     Equal vectors collapse first, so any number of copies costs one comparison.
-    A graph of each vector's nearest neighbours is refined until it changes no
-    more links and an audit against all rows finds nearly all. Neighbour lists
-    that are full of links may hide more, so links are then counted between all
+    A graph of each vector's nearest neighbours is refined until it finds no more
+    links. Lists full of links may hide others, so the search is repeated from new
+    random orderings for links between the groups connected so far, which have
+    lists of their own. It ends when neither that nor an audit of some vectors
+    against all rows finds another link. Links are then counted between all
     members of each connected group, in blocks.
 
     Vectors without a label, and ones that are null, zero or hold a null or
@@ -187,18 +200,24 @@ def near_equal_vectors(vectors: DataFrame) -> DataFrame:
                 F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.any_value("unit").alias("unit")
             )
         )
-        graph = work.stage(_first_graph(units, partitions))
-        near = F.col("score") >= THRESHOLD
-        before, links = -1, graph.where(near).count()
-        while links != before or _audit(graph.where(near), units) < RECALL:
-            before = links
-            refined = work.stage(_refined(graph, units))
-            links = refined.where(near).count()
-            if links == before and refined.join(graph, ["x", "y"], "left_anti").isEmpty():
-                break
-            graph = refined
-        edges = graph.where(near).select(F.col("x").alias("a"), F.col("y").alias("b"))
-        members = work.stage(connected_components(edges, work).withColumnRenamed("id", "vec_id"))
+        placed, graph, edges = units.withColumn("component", F.col("vec_id")), None, None
+        new = (F.col("score") >= THRESHOLD) & ~F.col("own")
+        for seed in count():
+            pairs = _drawn_pairs(placed, partitions, seed)
+            graph = work.stage(_best(pairs if graph is None else pairs.unionByName(_marked(graph, placed))))
+            before, links = -1, graph.where(new).count()
+            while links != before:
+                graph = work.stage(_refined(graph, placed))
+                before, links = links, graph.where(new).count()
+            found = graph.where(new).select(F.col("x").alias("a"), F.col("y").alias("b"))
+            if seed and not links:
+                found = work.stage(_audit(placed).toDF("a", "b"))
+                if found.isEmpty():
+                    break
+            edges = found if edges is None else edges.unionByName(found)
+            members = work.stage(connected_components(edges, work).withColumnRenamed("id", "vec_id"))
+            component = F.coalesce("component", "vec_id").alias("component")
+            placed = work.stage(units.join(members, "vec_id", "left").select("vec_id", "group_id", "unit", component))
         linked = members.join(_count_links(members, units), "vec_id")
         groups = units.drop("unit").join(linked, "vec_id", "left").select(
             *same,
