@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.llm import bpe, line_dedup, lm_scoring, mixing, near_dup, neighbours, pii, quality, secrets, vector_dedup
+from switchboard.llm import (
+    bpe,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    near_dup,
+    neighbours,
+    pii,
+    prefix_trie,
+    quality,
+    secrets,
+    vector_dedup,
+)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,3 +110,43 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped from each document because others share them, and a digest of what stays."""
     kept = line_dedup.dedup_lines(_read(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _joined_sha256(rows: DataFrame) -> DataFrame:
+    """``(node, ends_sha256)``: digest of each node's ascending ids, read as a stream, so that a large group takes no memory."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        node, digest = None, None
+        for batch in batches:
+            done = []
+            for key, conv_id in zip(batch["node"], batch["conv_id"]):
+                if digest is None or key != node:
+                    if digest is not None:
+                        done.append((node, digest.hexdigest()))
+                    node, digest = key, sha256(b"%d" % conv_id)
+                else:
+                    digest.update(b",%d" % conv_id)
+            yield pd.DataFrame(done, columns=["node", "ends_sha256"])
+        if digest is not None:
+            yield pd.DataFrame([(node, digest.hexdigest())], columns=["node", "ends_sha256"])
+
+    return rows.repartition("node").sortWithinPartitions("node", "conv_id").mapInPandas(run, "node binary, ends_sha256 string")
+
+
+def conversation_prefixes(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Every distinct conversation prefix, with a digest of the conversations that end there.
+
+    ``ids`` may list further conversations, which have no turns.
+    """
+    digested = prefix_trie.turn_digests(turns, ids)
+    ends = _joined_sha256(digested.select("node", "conv_id"))
+    return prefix_trie.prefix_trie(digested).join(ends, "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
