@@ -14,6 +14,7 @@ from switchboard.llm import (
     bpe,
     line_dedup,
     lm_scoring,
+    merkle,
     mixing,
     near_dup,
     neighbours,
@@ -23,6 +24,7 @@ from switchboard.llm import (
     secrets,
     vector_dedup,
 )
+from switchboard.llm.workspace import Workspace
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -150,3 +152,22 @@ def conversation_prefixes(turns: DataFrame, ids: DataFrame | None = None) -> Dat
         "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Check a copy of each document, its ``received_text``, against the Merkle manifest of the originals."""
+    fields = ("doc_id", "source", "lang", "n_chars")
+    rows = docs.select(*fields, "text", merkle.row_digest(*fields, "received_text").alias("received"))
+    with Workspace(docs.sparkSession, "manifest") as work:
+        leaf = merkle.row_digest(*fields, "text")
+        manifest = merkle.build_manifest(rows, "lang", "doc_id", leaf, work, carry=("received",))
+        proved = merkle.prove(manifest, work).withColumn("folded_root", merkle.fold(F.col("received"), F.col("path")))
+        return proved.select(
+            F.col("key").alias("doc_id"),
+            "leaf",
+            "subroot",
+            "root",
+            F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+            "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        ).checkpoint()
