@@ -22,6 +22,7 @@ from switchboard.llm import (
     prefix_trie,
     quality,
     secrets,
+    token_files,
     vector_dedup,
 )
 from switchboard.llm.workspace import Workspace
@@ -171,3 +172,13 @@ def verified_documents(docs: DataFrame) -> DataFrame:
             "folded_root",
             (F.col("folded_root") == F.col("root")).alias("verified"),
         ).checkpoint()
+
+
+def token_files_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as binary token files and report what they hold: each document's place, length and checksum."""
+    with Workspace(spark, "token-files") as work:
+        tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        docs = _read(spark, tables_dir, "documents")
+        files = work.stage(token_files.write_token_files(docs, tokenizer, 2, os.path.join(work.folder, "ids")))
+        content = token_files.read_token_files(files)
+        return content.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")).checkpoint()
