@@ -37,7 +37,7 @@ HEADER = struct.Struct("<IBH")
 INDEX_COLUMNS = "part long, file string, n_ids long"
 
 #: Unicode white space. The tokenizer always splits a text where white space follows something else.
-BLANK = r"\t-\r \x85\xa0  -     　"
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 KNOWN_PIECES = 1_000_000
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from switchboard.llm import queries, token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-BLANKS = "a \t\n\r\x1c\x85\xa0   ​　é!1²\'<|endoftext|>"
+BLANKS = "a \t\n\r\x1c\x85\xa0\u1680\u2003\u2028\u200b\u3000é!1²\'<|endoftext|>"
 
 
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), min_size=1, max_size=600))
