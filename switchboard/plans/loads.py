@@ -341,7 +341,25 @@ def repair_late_hours(
         remove_run_folder(spark, scratch)
         audit.skipped = True
         return audit
-    # Late tickets touch few dates, and never more than the calendar holds; both scans are cut to them.
+    recompute_hours(spark, audit, tickets, clients, target_path, touched, staging_path)
+    remove_run_folder(spark, scratch)
+    return audit
+
+
+def recompute_hours(
+    spark: SparkSession,
+    audit: LoadAudit,
+    tickets: DataFrame,
+    clients: DataFrame,
+    target_path: str,
+    touched: DataFrame,
+    staging_path: str | None = None,
+) -> None:
+    """Replaces the stored rows of the ``touched`` hours (``t_date``, ``t_hour``) by the summary of all their tickets.
+
+    ``touched`` must be small and cheap to read. Only the dates it names are read and rewritten.
+    """
+    # Few dates, and never more than the calendar holds; both scans are cut to them.
     dates = [r[0] for r in touched.select("t_date").distinct().collect()]
     hour_of = F.to_date("start_time").eqNullSafe(F.col("t_date")) & F.hour("start_time").eqNullSafe(F.col("t_hour"))
     window = tickets.where(_starts_on(dates)).join(touched, hour_of, "left_semi")
@@ -354,10 +372,8 @@ def repair_late_hours(
         "left",
     ).select(*SUMMARY_SCHEMA.fieldNames(), F.coalesce("touched", F.lit(False)).alias("touched"))
     _replace(spark, audit, target_path, flagged, F.col("touched"), fresh, SUMMARY_SCHEMA, staging_path)
-    remove_run_folder(spark, scratch)
     audit.rows_read = _metric(read_obs, "rows_read")
     audit.summary_rows = audit.rows_inserted = _metric(fresh_obs, "rows")
-    return audit
 
 
 def _one_of_dates(column: str, dates: list[dt.date | None]) -> F.Column:

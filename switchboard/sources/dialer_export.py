@@ -134,7 +134,9 @@ def ingest_dialer_export(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     skipped_obs = Observation("export_skipped")
     classified = classify_lines(lines).observe(skipped_obs, F.count_if(F.col("kind") != "data").alias("skipped"))
     parsed_path = os.path.join(out_dir, "parsed_lines")
-    parse_export_lines(lines, classified).write.mode("overwrite").parquet(parsed_path)
+    parsed = parse_export_lines(lines, classified)
+    # Only rejected lines are needed as text.
+    parsed.withColumn("line", F.when(~F.col("valid"), F.col("line"))).write.mode("overwrite").parquet(parsed_path)
     skipped = int(skipped_obs.get.get("skipped") or 0)
     parsed = spark.read.parquet(parsed_path)
     tickets_path = os.path.join(out_dir, "export_tickets")
@@ -171,8 +173,9 @@ def merge_export(tickets: DataFrame, export_rows: DataFrame) -> DataFrame:
 
 def revision_changes(tickets: DataFrame, export_rows: DataFrame) -> DataFrame:
     """For distinct export rows revising a stored ticket, the columns that changed."""
-    stored = tickets.dropDuplicates(["ticket_id"]).select(*[F.col(c).alias(f"old_{c}") for c in TICKET_COLUMNS])
     revisions = export_rows.select(*TICKET_COLUMNS).dropDuplicates()
+    revised = tickets.join(revisions.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    stored = revised.dropDuplicates(["ticket_id"]).select(*[F.col(c).alias(f"old_{c}") for c in TICKET_COLUMNS])
     joined = revisions.join(stored, revisions["ticket_id"] == stored["old_ticket_id"])
     changed = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in TICKET_COLUMNS])

@@ -9,12 +9,16 @@ query resumes without double counting.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from switchboard.functions.calls import event_time, from_event_time, ratio
+from switchboard.functions.calls import event_time, from_event_time, kept_call, ntz_micros, ratio
 from switchboard.operators.activity import merge_sessions, sessions_from_calls, with_agent
 from switchboard.operators.base import flag_calls, kept_flagged
 from switchboard.operators.call_log import ANSWERED_STATE, truncated_mean
@@ -117,6 +121,93 @@ def agent_daily_board_stream(tickets: DataFrame) -> DataFrame:
     )
 
 
+# Callers waiting in each campaign's queue.
+
+QUEUE_KEYS = ["campaign_id", "minute"]
+MINUTE = 60_000_000
+
+
+def queue_length_stream(tickets: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Inbound callers waiting at each whole minute, per campaign.
+
+    A caller waits from ``queue_date`` until an agent took the call
+    (``queue_answer``) or, if none did, until ``end_time``. Each wait counts at
+    every whole minute within it. State keeps the ids of the callers at a minute,
+    so a ticket delivered again counts once, whenever it comes, and a late ticket
+    corrects minutes already reported. ``lateness`` bounds how long minutes are
+    kept open.
+    """
+    left = F.coalesce(ntz_micros("queue_answer"), ntz_micros("end_time"))
+    waits = tickets.where(kept_call() & (F.col("direction") == "IN")).select(
+        "ticket_id", "campaign_id", ntz_micros("queue_date").alias("arrived"), left.alias("left")
+    )
+    up = lambda micros: F.expr(f"({micros} + {MINUTE - 1}) div {MINUTE}")
+    waits = waits.withColumns({"first": up("arrived"), "after": up("left")})
+    # A wait between two whole minutes, or one that ends before it starts, is seen at none.
+    minutes = F.explode(F.sequence("first", F.col("after") - 1)).alias("minute")
+    waiting = waits.where("first < after").select("ticket_id", "campaign_id", minutes)
+    timed = waiting.select("ticket_id", "campaign_id", F.timestamp_seconds(F.col("minute") * 60).alias(EVENT_TIME))
+    timed = timed.withWatermark(EVENT_TIME, lateness) if lateness else timed
+    callers = F.size(F.collect_set("ticket_id")).cast("long").alias("waiting")
+    return timed.groupBy("campaign_id", EVENT_TIME).agg(callers).select(
+        "campaign_id", from_event_time(EVENT_TIME).alias("minute"), "waiting"
+    )
+
+
+# Callers who gave up and were not spoken to since.
+
+CALLBACK_KEYS = ["source_number"]
+CALLBACK_COLUMNS = "source_number string, waiting_since timestamp_ntz, last_try timestamp_ntz, lost_calls bigint, campaign_id bigint"
+
+
+def _callback_state(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a number's latest answered call and its lost calls after that; lost calls before it are forgotten."""
+    reached, starts, ids, campaigns = state.get if state.exists else (None, [], [], [])
+    lost = dict(zip(ids, zip(starts, campaigns)))
+    for batch in batches:
+        answered = batch["start"][batch["answered"] == 1].tolist()
+        reached = max([*answered, *([] if reached is None else [reached])], default=None)
+        missed = batch[batch["answered"] == 0]
+        if reached is not None:
+            missed = missed[missed["start"] > reached]
+        lost.update(zip(missed["ticket_id"].tolist(), zip(missed["start"].tolist(), missed["campaign_id"].tolist())))
+    if reached is not None:
+        lost = {i: call for i, call in lost.items() if call[0] > reached}
+    state.update((reached, [c[0] for c in lost.values()], list(lost), [c[1] for c in lost.values()]))
+    last = max(((start, i, campaign) for i, (start, campaign) in lost.items()), default=(None, None, None))
+    first = min((start for start, _ in lost.values()), default=None)
+    row = {"source_number": [key[0]], "first": [first], "last": [last[0]], "lost_calls": [len(lost)], "campaign_id": [last[2]]}
+    yield pd.DataFrame(row).astype({"first": "Int64", "last": "Int64", "campaign_id": "Int64"})
+
+
+def callback_stream(tickets: DataFrame) -> DataFrame:
+    """Each number's unanswered inbound calls since an agent last spoke to it; ``lost_calls`` is 0 once it was reached.
+
+    An answered call in any direction takes all earlier lost calls off, also when its
+    ticket arrives after theirs. State holds, per number, the time of the latest
+    answered call and the lost calls after it, by ticket id, so repeated deliveries
+    count once.
+    """
+    calls = flag_calls(tickets.where(kept_call())).where("source_number IS NOT NULL AND start_time IS NOT NULL")
+    telling = calls.where((F.col("answered") == 1) | (F.col("direction") == "IN"))
+    timed = telling.select("source_number", "ticket_id", "campaign_id", ntz_micros("start_time").alias("start"), "answered")
+    lists = timed.groupBy("source_number").applyInPandasWithState(
+        _callback_state,
+        "source_number string, first bigint, last bigint, lost_calls bigint, campaign_id bigint",
+        "reached bigint, starts array<bigint>, ids array<bigint>, campaigns array<bigint>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    lists = lists.withColumns({name: F.timestamp_micros(name) for name in ("first", "last")})
+    waiting_since, last_try = from_event_time("first").alias("waiting_since"), from_event_time("last").alias("last_try")
+    return lists.select("source_number", waiting_since, last_try, "lost_calls", "campaign_id")
+
+
+def callback_list(numbers: DataFrame) -> DataFrame:
+    """The numbers still to be called back, out of the stream's current table."""
+    return numbers.where("lost_calls > 0")
+
+
 # Caller contact sessions.
 
 SESSION_COLUMNS = "source_number string, session_start timestamp_ntz, last_call_start timestamp_ntz, calls bigint, answered bigint"
