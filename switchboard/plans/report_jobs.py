@@ -11,8 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchboard.operators import activity, call_log, capacity, quality, reports
+from switchboard.operators import activity, agents, call_log, capacity, quality, reach, reports, shifts
 from switchboard.operators.summary import summarize_tickets
+from switchboard.session import run_folder
 from switchboard.sources.tables import read_agent_sessions, read_call_log, read_clients, read_tickets
 
 DAILY_REPORT_AS_OF = dt.datetime(2026, 12, 31, 12, 0, 0)
@@ -256,3 +257,22 @@ def call_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return call_log.daily_status_breakdown(read_call_log(spark, tables_dir))
+
+
+# Agents' logins and names, callers reached, lasting changes.
+
+
+def calls_outside_login(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agents.calls_outside_login(read_tickets(spark, tables_dir), read_agent_sessions(spark, tables_dir))
+
+
+def agent_name_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agents.agent_name_correction(read_tickets(spark, tables_dir))
+
+
+def caller_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reach.caller_reach_of(spark, read_tickets(spark, tables_dir), run_folder(spark, "caller-reach"))
+
+
+def abandonment_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.abandonment_shifts(read_tickets(spark, tables_dir))

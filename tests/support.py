@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("call_tickets", "client_accounts", "llamadas", "dialer_export_lines")
+TABLES = ("call_tickets", "client_accounts", "llamadas", "dialer_export_lines", "agent_sessions")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

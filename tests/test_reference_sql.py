@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from switchboard.operators import activity, call_log, quality, reports
+from switchboard.operators import activity, agents, call_log, quality, reports
 from switchboard.operators.base import BASE_MASTER_SQL
 from switchboard.operators.summary import HOURLY_SUMMARY_SQL
 from switchboard.plans import operator_jobs, report_jobs, summary_jobs
@@ -48,6 +48,8 @@ CASES = {
     "top_callers": (report_jobs.top_callers, activity.TOP_CALLERS_SQL),
     "caller_sessions": (report_jobs.caller_sessions, activity.CALLER_SESSIONS_SQL),
     "next_outbound": (report_jobs.next_outbound, activity.CALLBACK_EXACT_SQL),
+    "calls_outside_login": (report_jobs.calls_outside_login, agents.CALLS_OUTSIDE_LOGIN_SQL),
+    "agent_name_correction": (report_jobs.agent_name_correction, agents.AGENT_NAME_CORRECTION_SQL),
     "queue_hour_abandonment": (report_jobs.queue_hour_abandonment, activity.QUEUE_HOUR_ABANDONMENT_SQL),
     "forecast_hourly_volume": (report_jobs.forecast_hourly_volume, activity.FORECAST_HOURLY_VOLUME_SQL),
     "queue_time_abandonment": (report_jobs.queue_time_abandonment, activity.QUEUE_TIME_ABANDONMENT_SQL),
