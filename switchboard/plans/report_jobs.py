@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchboard.operators import activity, agents, call_log, capacity, quality, reach, reports, shifts
+from switchboard.operators import activity, agents, call_log, capacity, fairness, quality, reach, reports, shifts
 from switchboard.operators.summary import summarize_tickets
 from switchboard.session import run_folder
 from switchboard.sources.tables import read_agent_sessions, read_call_log, read_clients, read_tickets
@@ -276,3 +276,7 @@ def caller_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def abandonment_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.abandonment_shifts(read_tickets(spark, tables_dir))
+
+
+def fair_agent_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fairness.fair_agent_comparison(read_tickets(spark, tables_dir))

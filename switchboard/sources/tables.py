@@ -62,14 +62,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     """The table's Parquet files read as a file stream, where they lie.
 
     A table stored as a folder of part files is read from that folder. Otherwise
-    only the files in ``folder`` named like the table are picked up, so other
-    tables there are ignored. New files that land later are new input.
+    only the file of that name in ``folder`` is picked up, so other tables there are
+    ignored. Part files that land in a table's folder later are new input.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if files.exists(path) and files.getFileStatus(path).isDirectory():
         return stream_folder(spark, table_path(folder, name), name, max_files_per_trigger)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

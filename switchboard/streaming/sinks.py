@@ -15,6 +15,7 @@ results.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from switchboard.operators.refresh import null_safe_keys_condition
 from switchboard.schemas import GRAIN_KEYS, SUMMARY_SCHEMA
+from switchboard.session import remove_run_folder
 from switchboard.sources.summary_store import path_exists, publish_dates, read_summary, stage_rows
 
 BATCH_COLUMN = "batch_id"
@@ -51,8 +53,10 @@ class SummaryUpsert:
             keys = changed.select(*[F.col(k).alias(f"r_{k}") for k in GRAIN_KEYS])
             survivors = touched.join(keys, null_safe_keys_condition(touched, keys), "left_anti")
             merged = survivors.unionByName(changed)
-            staged = stage_rows(merged, os.path.join(self.staging_root, f"merged-{batch_id}"), self.schema)
+            folder = os.path.join(self.staging_root, f"merged-{batch_id}-{uuid.uuid4().hex}")
+            staged = stage_rows(merged, folder, self.schema)
             publish_dates(spark, staged, self.target_path, dates, self.schema, set(dates))
+            remove_run_folder(spark, folder)
         finally:
             changed.unpersist()
 

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from switchboard.operators import agents, drift, shifts
+from switchboard.operators import agents, drift, fairness, shifts
 from switchboard.plans import report_jobs
 from switchboard.schemas import AGENT_SESSIONS_SCHEMA, TICKETS_SCHEMA
 from tests.support import duck_connection
@@ -111,3 +111,29 @@ def test_records_tell_changed_hours(spark):
     day = at("10:00").date()
     assert got == {(day, 10, 1, 1), (day, 12, 1, 0), (day, 13, 0, 1)}
     assert drift.stale_hours(then, tickets(spark, *first).orderBy("start_time")).collect() == []
+
+
+def test_adjusted_rates_minimise_the_stated_loss(spark):
+    """Agents b and c are equally good, but c works the hard campaign; compared with a direct Newton solution."""
+    calls, cells = [], []
+    plan = {("a", 1, 9): (30, 12), ("b", 1, 9): (40, 32), ("b", 2, 10): (10, 4), ("c", 2, 10): (40, 16), ("c", 1, 9): (10, 8), ("d", 2, 9): (1, 1)}
+    for (agent, campaign, hour), (n, won) in plan.items():
+        row = {"agent_id": agent, "campaign_id": campaign, "start_time": at(f"{hour:02}:00")}
+        calls += [row | ({"answer_time": "2026-10-05 10:00:00"} if i < won else {}) for i in range(n)]
+        cells.append(((agent, campaign, hour), n, won))
+    levels = [*"abcd", 1, 2, 9, 10]
+    x = np.array([[1.0, *(k in key for k in levels)] for key, _, _ in cells])
+    n, won = np.array([c[1] for c in cells]), np.array([c[2] for c in cells])
+    penalty, beta = np.diag([0.0] + [1.0] * len(levels)), np.zeros(len(levels) + 1)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta -= np.linalg.solve(x.T @ (x * (n * p * (1 - p))[:, None]) + penalty, x.T @ (n * p - won) + penalty @ beta)
+    without_agent = x @ np.where(np.isin(range(len(beta)), [1, 2, 3, 4]), 0, beta)
+    want = {a: float(n @ (1 / (1 + np.exp(-without_agent - beta[1 + i]))) / n.sum()) for i, a in enumerate("abcd")}
+    got = {r["agent_id"]: r for r in fairness.fair_agent_comparison(tickets(spark, *calls)).collect()}
+    assert {a: r["adjusted_rate"] for a, r in got.items()} == pytest.approx(want, abs=1e-7)
+    gap = lambda rate: abs(got["b"][rate] - got["c"][rate])
+    assert gap("adjusted_rate") < gap("answer_rate") / 5
+    alike = fairness.fair_agent_comparison(tickets(spark, {"start_time": at("10:00")})).collect()
+    assert [tuple(r) for r in alike] == [("a", 1, 0.0, 0.0)]
+    assert fairness.fair_agent_comparison(tickets(spark).limit(0)).collect() == []
