@@ -24,7 +24,10 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET) + 1
 #: Mean log-likelihood ratio per character (natural logarithm) from which a string counts as random.
-MIN_RATIO = 1.0
+MIN_RATIO = 0.7
+#: Share of an ordinary identifier's character pairs that may be any.
+UNUSUAL = 0.05
+WORD = re.compile("[A-Za-z]+|[0-9]+")
 
 _CODES = np.full(256, SIZE - 1, np.int64)
 _CODES[list(ALPHABET.encode())] = np.arange(len(ALPHABET))
@@ -55,24 +58,36 @@ def _pairs(text: str) -> np.ndarray:
     return codes[:-1] * SIZE + codes[1:]
 
 
+def as_identifiers(text: str) -> str:
+    """The words of a text written as programs, paths and addresses write names, one style a line."""
+    snake = "_".join(WORD.findall(text)).lower()
+    camel = snake.title().replace("_", "")
+    return "\n".join([snake, snake.upper(), camel, snake.replace("_", "-"), snake.replace("_", "/")])
+
+
 def learn_pairs(docs: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each character pair, random string against ordinary text.
+    """Log-likelihood ratio of each character pair, random string against ordinary identifier.
 
     The labelled samples are the values that known formats mark as secrets, and
-    all other text. Every document is counted; only sums over the fixed alphabet
-    reach the driver. Half of the random model is a uniform choice of
-    characters, so formats that no sample shows are recognised too.
+    identifiers made of the words of all other text. Every document is counted;
+    only sums over the fixed alphabet reach the driver. A share of both models is
+    a uniform choice of characters: half of the random one, so that formats that
+    no sample shows are recognised too, and ``UNUSUAL`` of the ordinary one, so
+    that a few rare pairs don't make a name look random.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((2, SIZE * SIZE), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                sums[0] += np.bincount(_pairs(text), minlength=SIZE * SIZE)
+                rest, at = [], 0
                 for start, end, kind in known_spans(text):
                     value = ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]
-                    found = np.bincount(_pairs(value), minlength=SIZE * SIZE)
-                    sums += np.array([[-1], [1]]) * found
+                    sums[1] += np.bincount(_pairs(value), minlength=SIZE * SIZE)
+                    rest.append(text[at:start])
+                    at = max(at, end)
+                ordinary = as_identifiers(" ".join([*rest, text[at:]]))
+                sums[0] += np.bincount(_pairs(ordinary), minlength=SIZE * SIZE)
         secret, pair = np.nonzero(sums)
         yield pd.DataFrame({"secret": secret, "pair": pair, "n": sums[secret, pair]})
 
@@ -80,9 +95,12 @@ def learn_pairs(docs: DataFrame) -> np.ndarray:
     rows = texts.mapInPandas(count, "secret int, pair int, n long").groupBy("secret", "pair").agg(F.sum("n").alias("n"))
     sums = np.zeros((2, SIZE, SIZE))
     for row in rows.collect():
-        sums[row["secret"]].flat[row["pair"]] = max(row["n"], 0)
+        sums[row["secret"]].flat[row["pair"]] = row["n"]
     ordinary, learned = ((s + 0.5) / (s + 0.5).sum(axis=1, keepdims=True) for s in sums)
-    return np.log(0.5 * learned + 0.5 / SIZE) - np.log(ordinary)
+    ratios = np.log(0.5 * learned + 0.5 / SIZE) - np.log((1 - UNUSUAL) * ordinary + UNUSUAL / SIZE)
+    # Rules and padding repeat one character, which random strings hardly do.
+    np.fill_diagonal(ratios, np.minimum(np.diag(ratios), 0))
+    return ratios
 
 
 def find_secrets(docs: DataFrame, ratios: np.ndarray | None = None, min_ratio: float = MIN_RATIO) -> DataFrame:
@@ -91,7 +109,7 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray | None = None, min_ratio: f
     Kinds ``assign`` (a value given to a password-like name), ``access`` (an
     access key id) and ``hex`` follow their formats. Kind ``random`` is any other
     run of 20 or more key characters whose character pairs are likelier in
-    random strings than in the corpus (``learn_pairs``). It never overlaps a span
+    random strings than in identifiers (``learn_pairs``). It never overlaps a span
     of a known format. Offsets count code points, the end is exclusive.
 
     A null text has no spans. Repeated rows give one row each. Other columns
