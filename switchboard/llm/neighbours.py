@@ -1,8 +1,9 @@
-"""Nearest neighbours by cosine: a kd-tree over random projections orders the candidates to verify."""
+"""Nearest neighbours by cosine: one kd-tree over random projections tells which vectors to verify."""
 
 from __future__ import annotations
 
-from math import exp
+from collections.abc import Iterator
+from math import ceil, exp, log2
 
 import numpy as np
 import pandas as pd
@@ -10,72 +11,127 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.llm.vectors import as_matrix, unit_rows, usable
+from switchboard.llm.workspace import Workspace
 
 PROJECTED = 6
-LEAF = 64
 #: Chance with which the stopping test wants each true neighbour to have been seen.
 CONFIDENCE = 0.98
-DATA_BLOCK = 20_000
-QUERY_BLOCK = 5_000
-
-
-def chi_square_cdf(x: float, degrees: int = PROJECTED) -> float:
-    """Chi-square distribution function for an even number of degrees of freedom."""
-    term, total = 1.0, 1.0
-    for i in range(1, degrees // 2):
-        term *= x / 2 / i
-        total += term
-    return 1 - exp(-min(x, 1400) / 2) * total
-
-
-class ProjectedTree:
-    """A kd-tree over ``PROJECTED`` Gaussian projections of unit vectors, as leaves with bounding boxes."""
-
-    def __init__(self, units: np.ndarray, seed: int = 5):
-        self.units = units
-        self.directions = np.random.default_rng(seed).standard_normal((units.shape[1], PROJECTED))
-        points = units @ self.directions
-        waiting, self.leaves = [np.arange(len(units))], []
-        while waiting:
-            rows = waiting.pop()
-            if len(rows) <= LEAF:
-                self.leaves.append(rows)
-                continue
-            axis = np.ptp(points[rows], axis=0).argmax()
-            order = rows[np.argpartition(points[rows, axis], len(rows) // 2)]
-            waiting += [order[: len(rows) // 2], order[len(rows) // 2 :]]
-        self.low = np.stack([points[rows].min(axis=0) for rows in self.leaves])
-        self.high = np.stack([points[rows].max(axis=0) for rows in self.leaves])
-
-    def nearest(self, unit: np.ndarray, k: int) -> np.ndarray:
-        """Rows of the ``k`` nearest found, verified leaf after leaf by projected distance.
-
-        For two points at distance ``d``, the squared projected distance over
-        ``d * d`` follows a chi-square law. The search stops when a point nearer
-        than the ``k``-th found would, with the wanted confidence, have had a
-        smaller projected distance than the next leaf.
-        """
-        point = unit @ self.directions
-        gap = np.maximum(self.low - point, 0) + np.maximum(point - self.high, 0)
-        far = (gap * gap).sum(axis=1)
-        order = np.argsort(far)
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        step = 4
-        at = 0
-        while at < len(order):
-            new = np.concatenate([self.leaves[i] for i in order[at : at + step]])
-            apart = self.units[new] - unit
-            rows, distances = np.r_[rows, new], np.r_[distances, (apart * apart).sum(axis=1)]
-            at += step
-            step *= 2
-            if len(rows) > k:
-                # Ties with the last place stay, to be settled by id.
-                last = np.partition(distances, k - 1)[k - 1]
-                near = distances <= last + 1e-12
-                rows, distances = rows[near], distances[near]
-                if at < len(order) and chi_square_cdf(far[order[at]] / max(last, 1e-12)) >= CONFIDENCE:
-                    break
-        return rows
+#: About so many vectors, whatever the table's size, place the tree's cuts and give each query its first bound.
+SAMPLE = 20_000
+#: Vectors that a cell of the tree should hold, and the most levels of the tree.
+CELL = 1_000
+LEVELS = 10
+#: Vectors, and queries, that one task compares at once; larger cells are split.
+BLOCK = 20_000
+
+
+def chi_square_quantile(chance: float, degrees: int = PROJECTED) -> float:
+    """Value that a chi-square variable with an even number of degrees of freedom stays below with this chance."""
+
+    def below(x: float) -> float:
+        term, total = 1.0, 1.0
+        for i in range(1, degrees // 2):
+            term *= x / 2 / i
+            total += term
+        return 1 - exp(-x / 2) * total
+
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if below(middle) < chance else (low, middle)
+    return high
+
+
+def directions(width: int) -> np.ndarray:
+    """Gaussian directions that vectors of this length are projected on.
+
+    For two vectors at distance ``d``, the squared projected distance over
+    ``d * d`` follows a chi-square law.
+    """
+    return np.random.default_rng([5, width]).standard_normal((width, PROJECTED))
+
+
+class CellTree:
+    """A kd-tree of ``2 ** levels`` cells, cut at the medians of some projected points."""
+
+    def __init__(self, points: np.ndarray, levels: int):
+        self.levels = levels
+        self.axes, self.cuts = np.zeros(2**levels, np.int64), np.zeros(2**levels)
+        members = {0: points}
+        for node in range(2**levels - 1):
+            rows = members.pop(node)
+            if len(rows):
+                self.axes[node] = np.ptp(rows, axis=0).argmax()
+                self.cuts[node] = np.median(rows[:, self.axes[node]])
+            right = rows[:, self.axes[node]] > self.cuts[node]
+            members[2 * node + 1], members[2 * node + 2] = rows[~right], rows[right]
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(points), np.int64)
+        for _ in range(self.levels):
+            node = 2 * node + 1 + (points[np.arange(len(points)), self.axes[node]] > self.cuts[node])
+        return node - (2**self.levels - 1)
+
+
+def best_rows(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Rows of the ``k`` different ids with the largest scores, ties to the smaller id."""
+    order = np.lexsort((ids, -scores))
+    first = np.unique(ids[order], return_index=True)[1]
+    return order[np.sort(first)[:k]]
+
+
+def search_block(
+    ids: np.ndarray, units: np.ndarray, points: np.ndarray, query_id: int, unit: np.ndarray, reach: float, k: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and scores of the nearest rows found, and how many rows were verified.
+
+    Rows are verified by growing projected distance. The search stops when a row
+    nearer than the ``k``-th found would, with the wanted confidence, have had a
+    smaller projected distance than the next one. ``reach`` is a squared distance
+    within which ``k`` rows are known to lie.
+    """
+    limit = chi_square_quantile(CONFIDENCE)
+    far = ((points - unit @ directions(len(unit))) ** 2).sum(axis=1)
+    order = np.lexsort((ids, far.round(9)))
+    near, scores, at, step = np.empty(0, np.int64), np.empty(0), 0, 64
+    while at < len(order) and far[order[at]] <= limit * reach + 1e-9:
+        new = order[at : at + step]
+        rows = np.r_[near, new[ids[new] != query_id]]
+        # A sum over each row gives equal vectors equal scores.
+        scores = (units[rows] * unit).sum(axis=1)
+        best = best_rows(ids[rows], scores, k)
+        near, scores = rows[best], scores[best]
+        if len(near) == k:
+            reach = min(reach, max(2 - 2 * scores[-1], 0))
+        at += step
+        step *= 2
+    return ids[near], scores, min(at, len(order))
+
+
+def _by_width(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Rows of equal length with their unit vectors and projected points."""
+    for batch in batches:
+        for width, rows in batch.groupby("width"):
+            units = unit_rows(as_matrix(rows["embedding"]))
+            yield rows, units, units @ directions(int(width))
+
+
+def _first_bounds(sample: pd.DataFrame, k: int):
+    """A function that gives queries the squared distance within which the sample holds ``k`` others."""
+    known = {len(units[0]): (rows["vec_id"].to_numpy(), units) for rows, units, _ in _by_width([sample])}
+
+    def bounds(ids: np.ndarray, units: np.ndarray) -> np.ndarray:
+        others, matrix = known.get(units.shape[1], (np.empty(0, np.int64), np.empty((0, units.shape[1]))))
+        if len(others) <= k:
+            return np.full(len(ids), 4.0)
+        found = []
+        for start in range(0, len(ids), 256):
+            scores = units[start : start + 256] @ matrix.T
+            scores[ids[start : start + 256, None] == others] = -1
+            found.append(2 - 2 * np.partition(scores, -k, axis=1)[:, -k])
+        return np.maximum(np.concatenate(found), 0)
+
+    return bounds
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -87,37 +143,67 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     take no part, and only vectors of equal length are compared. Rows that
     repeat an id count once, with their largest score. Other columns are ignored.
 
-    The rows are cut into blocks of about ``DATA_BLOCK``, each with a tree of its
-    own, and searched for blocks of queries; only each block's best are merged.
+    Every vector falls into a cell of one shared tree. A query's distance to its
+    ``k``-th neighbour in a sample bounds the search, so it is sent only to cells
+    that pass the stopping test at that distance, and each cell returns its best.
     """
-    data = usable(vectors).select("vec_id", "embedding", F.size("embedding").alias("width"))
-    asked = usable(queries).select("vec_id", "embedding", F.size("embedding").alias("width"))
-    data_blocks = max(1, -(-vectors.count() // DATA_BLOCK))
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    data = data.withColumn("data_block", block(data_blocks)).withColumn("query_block", numbers(query_blocks))
-    asked = asked.withColumn("query_block", block(query_blocks)).withColumn("data_block", numbers(data_blocks))
+    spark = vectors.sparkSession
+    columns = ["vec_id", "embedding", F.size("embedding").alias("width")]
+    data, asked = usable(vectors).select(*columns), usable(queries).select(*columns)
+    rows = data.count()
+    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, ceil(rows / SAMPLE)))) == 0
+    sample = data.where(chosen).dropDuplicates(["vec_id"]).toPandas()
+    points = [points for _, _, points in _by_width([sample])]
+    tree = CellTree(np.concatenate([np.empty((0, PROJECTED)), *points]), min(LEVELS, ceil(log2(max(1, rows / CELL)))))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, _, points in _by_width(batches):
+            yield rows.assign(cell=tree.cells(points), point=list(points))
+
+    placed = data.mapInPandas(place, "vec_id long, embedding array<double>, width int, cell int, point array<double>")
+    edge = lambda pick: F.array(*[pick(F.col("point")[i]) for i in range(PROJECTED)])
+    # One row a cell, at most 2 ** LEVELS.
+    cells = placed.groupBy("cell").agg(F.count("*").alias("n"), edge(F.min).alias("low"), edge(F.max).alias("high")).toPandas()
+    numbers = cells["cell"].to_numpy()
+    low, high = (as_matrix(cells[c]).reshape(-1, PROJECTED) for c in ("low", "high"))
+    shared = spark.sparkContext.broadcast(sample)
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        limit, bounds = chi_square_quantile(CONFIDENCE), _first_bounds(shared.value, k)
+        for rows, units, points in _by_width(batches):
+            reach = bounds(rows["vec_id"].to_numpy(), units)
+            to = []
+            for point, most in zip(points, reach):
+                gap = np.maximum(low - point, 0) + np.maximum(point - high, 0)
+                to.append(numbers[(gap * gap).sum(axis=1) <= limit * most + 1e-9])
+            yield rows.assign(reach=reach, cells=to)
 
     def search(part: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(part) and len(wanted):
             ids, units = part["vec_id"].to_numpy(), unit_rows(as_matrix(part["embedding"]))
-            tree = ProjectedTree(units)
-            for query_id, unit in zip(wanted["vec_id"], unit_rows(as_matrix(wanted["embedding"]))):
-                rows = tree.nearest(unit, k + int((ids == query_id).sum()))
-                rows = rows[ids[rows] != query_id]
-                # A sum over each row gives equal vectors equal scores.
-                scores = (units[rows] * unit).sum(axis=1)
-                best = np.lexsort((ids[rows], -scores))
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows][best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["width", "data_block", "query_block"]
-    near = data.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
-        search, "query_id long, vec_id long, score double"
-    )
-    near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+            points = units @ directions(units.shape[1])
+            for query_id, unit, reach in zip(wanted["vec_id"], unit_rows(as_matrix(wanted["embedding"])), wanted["reach"]):
+                near, scores, _ = search_block(ids, units, points, query_id, unit, reach, k)
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": near, "score": scores}))
+        return pd.concat(found)
+
+    with Workspace(spark, "neighbours") as work:
+        sent = work.stage(
+            asked.mapInPandas(send, "vec_id long, embedding array<double>, width int, reach double, cells array<int>")
+        ).withColumn("cell", F.explode("cells"))
+        wanted = {r["cell"]: r["count"] for r in sent.groupBy("cell").count().collect()}
+        parts = [(int(c), ceil(n / BLOCK), ceil(wanted.get(c, 0) / BLOCK)) for c, n in zip(numbers, cells["n"])]
+        split = F.broadcast(spark.createDataFrame(parts, "cell int, data_parts int, query_parts int").where("query_parts > 0"))
+        part = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        keys = ["width", "cell", "data_part", "query_part"]
+        left = placed.drop("point").join(split, "cell").withColumn("data_part", part("data_parts"))
+        left = left.withColumn("query_part", every("query_parts")).select(*keys, "vec_id", "embedding")
+        right = sent.join(split, "cell").withColumn("query_part", part("query_parts"))
+        right = right.withColumn("data_part", every("data_parts")).select(*keys, "vec_id", "embedding", "reach")
+        near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+        near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score").checkpoint()
