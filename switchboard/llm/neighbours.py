@@ -42,6 +42,9 @@ def chi_square_quantile(chance: float, degrees: int = PROJECTED) -> float:
     return high
 
 
+LIMIT = chi_square_quantile(CONFIDENCE)
+
+
 def directions(width: int) -> np.ndarray:
     """Gaussian directions that vectors of this length are projected on.
 
@@ -81,28 +84,32 @@ def best_rows(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def search_block(
-    ids: np.ndarray, units: np.ndarray, points: np.ndarray, query_id: int, unit: np.ndarray, reach: float, k: int
+    ids: np.ndarray, units: np.ndarray, points: np.ndarray, query: tuple[int, np.ndarray, np.ndarray], reach: float, k: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """Ids and scores of the nearest rows found, and how many rows were verified.
 
-    Rows are verified by growing projected distance. The search stops when a row
-    nearer than the ``k``-th found would, with the wanted confidence, have had a
-    smaller projected distance than the next one. ``reach`` is a squared distance
-    within which ``k`` rows are known to lie.
+    ``query`` is its id, unit vector and projected point. Rows are verified by
+    growing projected distance. The search stops when a row nearer than the
+    ``k``-th found would, with the wanted confidence, have had a smaller projected
+    distance than the next one. ``reach`` is a squared distance within which ``k``
+    rows of the whole table are known to lie, so farther ones are left out.
     """
-    limit = chi_square_quantile(CONFIDENCE)
-    far = ((points - unit @ directions(len(unit))) ** 2).sum(axis=1)
-    order = np.lexsort((ids, far.round(9)))
+    query_id, unit, point = query
+    far = ((points - point) ** 2).sum(axis=1)
+    order = np.flatnonzero(far <= LIMIT * reach + 1e-9)
+    order = order[np.lexsort((ids[order], far[order].round(9)))]
     near, scores, at, step = np.empty(0, np.int64), np.empty(0), 0, 64
-    while at < len(order) and far[order[at]] <= limit * reach + 1e-9:
+    while at < len(order) and far[order[at]] <= LIMIT * reach + 1e-9:
         new = order[at : at + step]
-        rows = np.r_[near, new[ids[new] != query_id]]
         # A sum over each row gives equal vectors equal scores.
-        scores = (units[rows] * unit).sum(axis=1)
-        best = best_rows(ids[rows], scores, k)
-        near, scores = rows[best], scores[best]
-        if len(near) == k:
-            reach = min(reach, max(2 - 2 * scores[-1], 0))
+        found = (units[new] * unit).sum(axis=1)
+        close = (found >= 1 - reach / 2 - 1e-9) & (ids[new] != query_id)
+        if close.any():
+            near, scores = np.r_[near, new[close]], np.r_[scores, found[close]]
+            best = best_rows(ids[near], scores, k)
+            near, scores = near[best], scores[best]
+            if len(near) == k:
+                reach = min(reach, max(2 - 2 * scores[-1], 0))
         at += step
         step *= 2
     return ids[near], scores, min(at, len(order))
@@ -117,19 +124,22 @@ def _by_width(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, n
 
 
 def _first_bounds(sample: pd.DataFrame, k: int):
-    """A function that gives queries the squared distance within which the sample holds ``k`` others."""
+    """A function that finds each query's ``k`` nearest in the sample: their farthest squared distance, ids and scores."""
     known = {len(units[0]): (rows["vec_id"].to_numpy(), units) for rows, units, _ in _by_width([sample])}
 
-    def bounds(ids: np.ndarray, units: np.ndarray) -> np.ndarray:
+    def bounds(ids: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, list, list]:
         others, matrix = known.get(units.shape[1], (np.empty(0, np.int64), np.empty((0, units.shape[1]))))
         if len(others) <= k:
-            return np.full(len(ids), 4.0)
-        found = []
+            return np.full(len(ids), 4.0), [[]] * len(ids), [[]] * len(ids)
+        near, found = [], []
         for start in range(0, len(ids), 256):
             scores = units[start : start + 256] @ matrix.T
             scores[ids[start : start + 256, None] == others] = -1
-            found.append(2 - 2 * np.partition(scores, -k, axis=1)[:, -k])
-        return np.maximum(np.concatenate(found), 0)
+            best = np.argpartition(scores, -k, axis=1)[:, -k:]
+            near.append(others[best])
+            found.append((matrix[best] * units[start : start + 256, None]).sum(axis=2))
+        near, found = np.concatenate(near), np.concatenate(found)
+        return np.maximum(2 - 2 * found.min(axis=1), 0), list(near), list(found)
 
     return bounds
 
@@ -169,29 +179,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     shared = spark.sparkContext.broadcast(sample)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        limit, bounds = chi_square_quantile(CONFIDENCE), _first_bounds(shared.value, k)
+        bounds = _first_bounds(shared.value, k)
         for rows, units, points in _by_width(batches):
-            reach = bounds(rows["vec_id"].to_numpy(), units)
+            reach, near, scores = bounds(rows["vec_id"].to_numpy(), units)
             to = []
             for point, most in zip(points, reach):
                 gap = np.maximum(low - point, 0) + np.maximum(point - high, 0)
-                to.append(numbers[(gap * gap).sum(axis=1) <= limit * most + 1e-9])
-            yield rows.assign(reach=reach, cells=to)
+                to.append(numbers[(gap * gap).sum(axis=1) <= LIMIT * most + 1e-9])
+            yield rows.assign(reach=reach, cells=to, near=near, scores=scores)
 
     def search(part: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        found = []
         if len(part) and len(wanted):
             ids, units = part["vec_id"].to_numpy(), unit_rows(as_matrix(part["embedding"]))
-            points = units @ directions(units.shape[1])
-            for query_id, unit, reach in zip(wanted["vec_id"], unit_rows(as_matrix(wanted["embedding"])), wanted["reach"]):
-                near, scores, _ = search_block(ids, units, points, query_id, unit, reach, k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": near, "score": scores}))
-        return pd.concat(found)
+            asked_units, across = unit_rows(as_matrix(wanted["embedding"])), directions(units.shape[1])
+            points = units @ across
+            for *query, reach in zip(wanted["vec_id"], asked_units, asked_units @ across, wanted["reach"]):
+                near, scores, _ = search_block(ids, units, points, tuple(query), reach, k)
+                found.append((np.full(len(near), query[0]), near, scores))
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     with Workspace(spark, "neighbours") as work:
-        sent = work.stage(
-            asked.mapInPandas(send, "vec_id long, embedding array<double>, width int, reach double, cells array<int>")
-        ).withColumn("cell", F.explode("cells"))
+        kinds = "vec_id long, embedding array<double>, width int, reach double, cells array<int>, near array<long>, scores array<double>"
+        bounded = work.stage(asked.mapInPandas(send, kinds))
+        sent = bounded.withColumn("cell", F.explode("cells"))
         wanted = {r["cell"]: r["count"] for r in sent.groupBy("cell").count().collect()}
         parts = [(int(c), ceil(n / BLOCK), ceil(wanted.get(c, 0) / BLOCK)) for c, n in zip(numbers, cells["n"])]
         split = F.broadcast(spark.createDataFrame(parts, "cell int, data_parts int, query_parts int").where("query_parts > 0"))
@@ -203,7 +215,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         right = sent.join(split, "cell").withColumn("query_part", part("query_parts"))
         right = right.withColumn("data_part", every("data_parts")).select(*keys, "vec_id", "embedding", "reach")
         near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
-        near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        # Those of the sample count too, so that a query whose search stops early still gets k rows.
+        known = bounded.select(F.col("vec_id").alias("query_id"), F.inline(F.arrays_zip("near", "scores")).alias("vec_id", "score"))
+        near = near.unionByName(known).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         return ranked.select("query_id", "rank", "vec_id", "score").checkpoint()
