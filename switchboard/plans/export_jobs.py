@@ -38,4 +38,4 @@ def export_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = dialer_export.parse_export_lines(read_export_lines(spark, tables_dir))
-    return dialer_export.revision_changes(read_tickets(spark, tables_dir), dialer_export.valid_tickets(parsed))
+    return dialer_export.revision_changes(read_tickets(spark, tables_dir), parsed.where("valid"))

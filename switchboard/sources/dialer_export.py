@@ -8,9 +8,9 @@ timestamps must be valid ``YYYY-MM-DD HH:MM:SS``, integers plain optionally
 signed digits within range. Any other text is kept as written. Lines that
 fail go to a quarantine with the first reason found.
 
-Parsing is a single projection of built-in expressions (split, regex match,
-``try_cast``, ``try_to_timestamp``), so it runs inside whole-stage code
-generation and scales with the number of lines.
+Each line is cleaned and split once; the rest is a projection of built-in
+expressions (regex match, ``try_cast``), so parsing runs inside whole-stage
+code generation and scales with the number of lines.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ HEADER_FIRST_FIELD = "ticket_id"
 FIELD_SEPARATOR = "\t"
 BYTE_ORDER_MARK = "\ufeff"
 TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 EXPORT_COLUMNS = TICKET_COLUMNS + ["file_name", "line_number"]
 QUARANTINE_COLUMNS = ["file_name", "line_number", "line", "reason"]
@@ -42,9 +41,13 @@ def clean_line(line: str = "line") -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``text`` (cleaned line), ``fields`` and ``kind``: empty, header or data."""
-    text = clean_line()
-    with_text = lines.withColumn("text", text).withColumn("fields", F.split(F.col("text"), FIELD_SEPARATOR, -1))
+    """Adds ``text`` (cleaned line), ``fields`` and ``kind``: empty, header or data.
+
+    Exploding an array of one element makes Spark clean and split each line once. As plain
+    expressions they would be copied into later filters, once for each use of a field.
+    """
+    cleaned = lines.select("*", F.explode(F.array(clean_line())).alias("text"))
+    with_text = cleaned.select("*", F.explode(F.array(F.split("text", FIELD_SEPARATOR, -1))).alias("fields"))
     kind = (
         F.when(F.col("text") == "", F.lit("empty"))
         .when(F.col("fields")[0] == HEADER_FIRST_FIELD, F.lit("header"))
@@ -62,9 +65,8 @@ def _typed(i: int, dtype: T.DataType) -> tuple[Column, Column]:
     """(value, is_valid) of field i converted to ``dtype``; NULL is valid."""
     raw = _field(i)
     if isinstance(dtype, T.TimestampNTZType):
-        ok = raw.isNull() | (raw.rlike(TIMESTAMP_PATTERN) & F.try_to_timestamp(raw, F.lit(TIMESTAMP_FORMAT)).isNotNull())
-        value = F.when(ok & raw.isNotNull(), F.to_timestamp_ntz(raw, F.lit(TIMESTAMP_FORMAT)))
-        return value, ok
+        value = F.when(raw.rlike(TIMESTAMP_PATTERN), raw.try_cast("timestamp_ntz"))
+        return value, raw.isNull() | value.isNotNull()
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         name = "bigint" if isinstance(dtype, T.LongType) else "int"
         converted = raw.try_cast(name)
@@ -172,7 +174,7 @@ def merge_export(tickets: DataFrame, export_rows: DataFrame) -> DataFrame:
 
 
 def revision_changes(tickets: DataFrame, export_rows: DataFrame) -> DataFrame:
-    """For distinct export rows revising a stored ticket, the columns that changed."""
+    """For distinct export rows revising a stored ticket, the columns that changed. Repeated rows count once."""
     revisions = export_rows.select(*TICKET_COLUMNS).dropDuplicates()
     revised = tickets.join(revisions.select("ticket_id").distinct(), "ticket_id", "left_semi")
     stored = revised.dropDuplicates(["ticket_id"]).select(*[F.col(c).alias(f"old_{c}") for c in TICKET_COLUMNS])

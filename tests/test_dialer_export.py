@@ -84,6 +84,13 @@ def test_hand_made_lines(spark):
     assert row["end_time"].minute == 1
 
 
+def test_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("f.tsv", 1, GOOD)], EXPORT_LINES_SCHEMA)
+    tickets = dialer_export.valid_tickets(dialer_export.parse_export_lines(lines))
+    plan = tickets._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("regexp_replace(") == 1
+
+
 def test_merge_prefers_latest_then_export(spark):
     from switchboard.schemas import TICKETS_SCHEMA
     import datetime as dt
