@@ -32,13 +32,21 @@ def changed_tickets(tickets: DataFrame, merged: DataFrame, exported: DataFrame)
     """Tickets that ``exported`` rows added or revised: ``ticket_id``, ``added``, ``old_start`` and ``new_start``.
 
     Only exported ticket ids are looked up in the two states of the table. A ticket
-    exported as it was already stored isn't a change.
+    exported as it was already stored isn't a change. Of each row only its id, its first
+    columns and a hash of all columns are shuffled, as both tables are large and wide.
     """
     ids = exported.select(F.col("ticket_id").alias("exported_id")).distinct()
-    is_exported = F.col("ticket_id").eqNullSafe(F.col("exported_id"))
-    whole = F.struct(*TICKET_COLUMNS)
-    old = tickets.join(ids, is_exported, "left_semi").groupBy(F.col("ticket_id").alias("old_id")).agg(F.max(whole).alias("old"))
-    new = merged.join(ids, is_exported, "left_semi").select("ticket_id", whole.alias("new"))
+    # Null columns don't alter a hash, so it also covers which ones are null.
+    row_hash = F.xxhash64(*TICKET_COLUMNS, *[F.col(c).isNull() for c in TICKET_COLUMNS])
+    version = F.struct("client_id", "create_date", "start_time", row_hash.alias("row_hash"))
+
+    def versions(rows: DataFrame) -> DataFrame:
+        # The ids are distinct, so this keeps each row once. Spark would move a semi-join below the hash, to whole rows.
+        short = rows.select("ticket_id", version.alias("version"))
+        return short.join(ids, F.col("ticket_id").eqNullSafe(F.col("exported_id"))).drop("exported_id")
+
+    old = versions(tickets).groupBy(F.col("ticket_id").alias("old_id")).agg(F.max("version").alias("old"))
+    new = versions(merged).withColumnRenamed("version", "new")
     both = new.join(old, F.col("ticket_id").eqNullSafe(F.col("old_id")), "left")
     return both.where(~F.col("new").eqNullSafe(F.col("old"))).select(
         "ticket_id",

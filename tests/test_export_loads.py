@@ -62,3 +62,19 @@ def test_only_hours_of_changed_tickets_are_recomputed(spark, scratch):
     assert sorted(map(str, read_summary(spark, target).collect())) == got
     reread = spark.read.schema(TICKETS_SCHEMA).parquet(again.tickets_path)
     assert sorted(map(str, reread.collect())) == sorted(map(str, merged.collect()))
+
+
+def test_changed_tickets_are_found_without_joining_whole_rows(spark):
+    to_frame = lambda *rows: spark.createDataFrame([tuple(r.values()) for r in rows], TICKETS_SCHEMA)
+    old = to_frame(ticket(1, at(9), 1, agent_name="x"), ticket(2, at(9), 1))
+    new = to_frame(ticket(1, at(9), 1, campaign_name="x"), ticket(2, at(9), 1))
+    changed = export_loads.changed_tickets(old, new, new)
+    # The same value in another column, null before, is a change.
+    assert [(r["ticket_id"], r["added"]) for r in changed.collect()] == [(1, False)]
+
+    def joined_widths(plan) -> list[int]:
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        own = [child.output().size() for child in children] if plan.nodeName() == "Join" else []
+        return own + [width for child in children for width in joined_widths(child)]
+
+    assert max(joined_widths(changed._jdf.queryExecution().optimizedPlan())) <= 3
