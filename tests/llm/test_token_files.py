@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from switchboard.llm import queries, token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+ENCODER = token_files.PieceEncoder(TOKENIZER)  # loading it takes longer than an example may
 BLANKS = "a \t\n\r\x1c\x85\xa0\u1680\u2003\u2028\u200b\u3000é!1²\'<|endoftext|>"
 
 
@@ -29,11 +30,28 @@ def test_few_large_ids_do_not_widen_a_block():
 
 @given(st.lists(st.text(BLANKS, max_size=30) | st.text(max_size=12), max_size=5))
 def test_pieces_give_the_ids_of_the_whole_text(texts):
-    encoder = token_files.PieceEncoder(TOKENIZER)
+    encoder = ENCODER
+    encoder.known.clear()
     got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
     assert got == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_are_encoded_once():
+    """However a word is punctuated, and in whichever task of a process it comes."""
+    encoder = token_files.PieceEncoder(TOKENIZER)
+    encoder.encode(["a house, a house. a house!\nhouse", "my house? (house)"])
+    assert set(encoder.known) == {"a", " house", ",", " a", ".", "!", "\n", "house", "my", "?", " (house)"}
+    assert token_files.piece_encoder(TOKENIZER) is token_files.piece_encoder(TOKENIZER)
+
+
+def test_pieces_in_use_outlast_a_full_memory(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_PIECES", 6)
+    encoder = token_files.PieceEncoder(TOKENIZER)
+    for text in [f"one of the words {i}, the élan" for i in range(9)]:
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == encoder.tokenizer.encode(text).ids
+        assert " the" in encoder.known and len(encoder.known) + len(encoder.older) < 20
+
+
 def test_whole_table(spark, tmp_path):
     """Null, empty and long texts, repeated and missing ids; every file can be read from any offset."""
     texts = {i: f"text {i} é\n" * (i % 7) for i in range(0, 900, 3)} | {7: None, 8: "", 10: "x" * 50_000 + " word" * 20_000}
