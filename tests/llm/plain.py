@@ -6,7 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
-from math import log10
+from math import floor, log, log10
 
 import numpy as np
 
@@ -73,6 +73,31 @@ def word_scores(docs: list[tuple[int, str | None]]) -> dict[int, tuple[bool, int
     }
 
 
+def pair_scores(docs: list[tuple[int, str | None]]) -> dict[int, float]:
+    """Pair model with discounted counts, each replaced by the middle of those with the same whole logarithm to base 1.5."""
+    tokens = {i: [*(text or "").encode().lower().split(), b""] for i, text in docs}
+    learnt = [words for i, words in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    counts = Counter(t for words in learnt for t in words)
+    pairs = Counter(pair for words in learnt for pair in zip(words, words[1:]))
+    scale = sum(counts.values()) + len(counts) + 1
+    alike = {}
+    for n in range(1, max(pairs.values()) * 2):
+        alike.setdefault(floor(log(n, 1.5) + 1e-9), []).append(n)
+    own = {p: (alike[k][0] + alike[k][-1]) / 2 - 0.75 for p, n in pairs.items() for k in [floor(log(n, 1.5) + 1e-9)]}
+    seen = Counter()
+    for (a, _), mass in own.items():
+        seen[a] += mass
+
+    def after(a: bytes, b: bytes) -> float:
+        context = max(counts[a], seen[a] / 0.99, 1)
+        return own.get((a, b), 0) / context + (1 - seen[a] / context) * (counts[b] + 1) / scale
+
+    return {
+        i: log10((counts[words[0]] + 1) / scale) + sum(log10(after(a, b)) for a, b in zip(words, words[1:]))
+        for i, words in tokens.items()
+    }
+
+
 def shingle_classes(docs: list[tuple[int, str | None]], similarity: float = 0.8) -> dict[int, int]:
     """Classes of documents whose sets of five-word runs overlap by at least ``similarity``."""
     runs, parent = {}, {i: i for i, _ in docs}
